@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -47,13 +48,13 @@ def matches_term(text: Column | str, term: str = DEFAULT_TERM) -> Column:
     return F.coalesce(text.rlike(term_regex(term)), F.lit(False))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Arrow-batched; nulls pass through)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def nfc_lower_all(s: pd.Series) -> pd.Series:
     """NFC + lower-case every string of an array column, keeping distinct values."""
     def norm(arr):
