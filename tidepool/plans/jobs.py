@@ -339,3 +339,91 @@ def backfill_users(spark: SparkSession, tables_dir: str, now: datetime | None =
                    work_dir: str | None = None) -> DataFrame:
     """Load every landed and silver batch of users at once, as if merged one by one."""
     return _backfill_job(spark, tables_dir, USERS, now, work_dir)
+
+
+# ---------------------------------------------------------------------------
+# Batch runs, loads and exports.
+# ---------------------------------------------------------------------------
+
+def _newest_landed_batch(lines: DataFrame) -> str:
+    row = lines.where(is_batch_id("exported_date")).agg(F.max("exported_date").alias("b")).first()
+    return row["b"]
+
+
+def transform_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
+                    work_dir: str | None = None) -> DataFrame:
+    """Flatten one landed batch into silver posts and users folders; return its posts."""
+    from tidepool.plans.batch import transform_batch as flatten_batch
+    lines = _lines(spark, tables_dir)
+    batch_id = batch_id or _newest_landed_batch(lines)
+    work_dir = work_dir or new_work_dir(spark, "transform")
+    return flatten_batch(spark, lines, batch_id, silver_root=f"{work_dir}/silver").posts
+
+
+def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
+              now: datetime | None = None, work_dir: str | None = None) -> DataFrame:
+    """One daily run end to end; returns the new curated posts table."""
+    from tidepool.plans.batch import run_batch as run_one
+    ensure_utc(spark)
+    lines = _lines(spark, tables_dir)
+    batch_id = batch_id or _newest_landed_batch(lines)
+    work_dir = work_dir or new_work_dir(spark, "run_batch")
+    res = run_one(spark, lines, _curated_posts(spark, tables_dir), _curated_users(spark, tables_dir),
+                  batch_id, _now(now), work_dir)
+    return res.posts_table
+
+
+def resume_backfill(spark: SparkSession, tables_dir: str, now: datetime | None = None,
+                    work_dir: str | None = None, batches_per_commit: int = 30,
+                    stop_after_commits: int = 2) -> DataFrame:
+    """Run a posts backfill that stops after a few commits, then restart it to the end."""
+    from tidepool.plans.batch import resumable_backfill
+    ensure_utc(spark)
+    now = _now(now)
+    staged = staged_posts(spark, tables_dir)
+    initial = _curated_posts(spark, tables_dir)
+    work_dir = work_dir or new_work_dir(spark, "resume_backfill")
+    root = f"{work_dir}/curated/posts"
+    resumable_backfill(spark, initial, staged, POSTS, now, root, batches_per_commit,
+                       max_commits=stop_after_commits)
+    path = resumable_backfill(spark, initial, staged, POSTS, now, root, batches_per_commit)
+    return spark.read.schema(POSTS.curated).parquet(path) if path else initial
+
+
+def init_curated_tables(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Create missing curated and staging tables; existing ones are left untouched.
+
+    The warehouse given here already holds curated posts and users, so only
+    the staging tables are created (under ``work_dir``); the curated posts
+    table is returned with its declared columns and types.
+    """
+    from tidepool.plans.batch import init_tables
+    from tidepool.session import path_exists
+    work_dir = work_dir or new_work_dir(spark, "init")
+    init_tables(spark, work_dir)
+    src = f"{tables_dir.rstrip('/')}/curated_posts.parquet"
+    if path_exists(spark, src):
+        t = spark.read.parquet(src)
+        return t.select(*[F.col(f.name).cast(f.dataType) for f in POSTS.curated.fields])
+    from tidepool.sources.tables import latest_version
+    return spark.read.schema(POSTS.curated).parquet(latest_version(spark, f"{work_dir}/curated/posts")[2])
+
+
+def export_csv(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export curated posts as CSV with a header and return the files read back."""
+    from tidepool.plans.batch import export_csv as to_csv
+    work_dir = work_dir or new_work_dir(spark, "export_csv")
+    return to_csv(spark, _curated_posts(spark, tables_dir), f"{work_dir}/curated_posts_csv")
+
+
+def write_page_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write silver posts and users as page files per batch folder and read them back."""
+    from tidepool.plans.pages import build_pages, read_page_files
+    from tidepool.plans.pages import write_page_files as write_pages
+    work_dir = work_dir or new_work_dir(spark, "page_files")
+    root = f"{work_dir}/bronze"
+    pages = build_pages(read_table(spark, tables_dir, "silver_posts"), read_table(spark, tables_dir, "silver_users"))
+    batches = write_pages(spark, pages, root)
+    if not batches:
+        return spark.createDataFrame([], "exported_date string, line_no bigint, body string")
+    return read_page_files(spark, root, batches)
