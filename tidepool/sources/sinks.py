@@ -18,13 +18,13 @@ from tidepool.sources.tables import next_version_path
 
 # CSV options that make a write/read round trip lossless: quotes escaped by
 # doubling, null written as \N (so an empty string stays empty), blanks kept,
-# multi-line values allowed, and timestamps to the microsecond.
+# multi-line values allowed, timestamps to the microsecond; empty strings are
+# written quoted (the writer default), so they never read back as null.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
