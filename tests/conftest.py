@@ -19,7 +19,7 @@ def spark():
     from tidepool.session import build_session
     ckpt = tempfile.mkdtemp(prefix="tidepool-test-ckpt-")
     session = build_session("local[4]", app_name="tidepool-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
+                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -427,3 +427,64 @@ def write_page_files(spark: SparkSession, tables_dir: str, work_dir: str | None
     if not batches:
         return spark.createDataFrame([], "exported_date string, line_no bigint, body string")
     return read_page_files(spark, root, batches)
+
+
+# ---------------------------------------------------------------------------
+# Sketches, graphs, similarity and learned labels.
+# ---------------------------------------------------------------------------
+
+def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidepool.operators.sketches import approx_distinct_authors_daily as hll_authors
+    return hll_authors(_curated_posts(spark, tables_dir))
+
+
+def approx_like_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidepool.operators.sketches import approx_like_quantiles as like_quantiles
+    return like_quantiles(_curated_posts(spark, tables_dir))
+
+
+def approx_heavy_hashtags(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    from tidepool.operators.sketches import approx_heavy_hashtags as heavy_hashtags
+    return heavy_hashtags(_curated_posts(spark, tables_dir), share)
+
+
+def reply_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidepool.operators.graph import connected_components
+    return connected_components(_curated_posts(spark, tables_dir))
+
+
+def user_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidepool.operators.graph import pagerank
+    return pagerank(_curated_posts(spark, tables_dir))
+
+
+def near_duplicate_posts(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    from tidepool.operators.similarity import near_duplicate_pairs
+    return near_duplicate_pairs(_curated_posts(spark, tables_dir), threshold)
+
+
+def _report_accuracy(spark, work_dir, name, scored):
+    import logging
+    logging.getLogger("tidepool").info("%s held-out accuracy %s over %d posts", name,
+                                       scored.held_out_accuracy, scored.held_out_count)
+    spark.createDataFrame([(name, scored.held_out_count, scored.held_out_accuracy)],
+                          "model string, held_out bigint, accuracy double") \
+        .write.mode("errorifexists").json(f"{work_dir}/metrics/{name}")
+
+
+def relevance_classifier(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train on agreed relevance labels, report held-out accuracy, score every latest post."""
+    from tidepool.operators.classify import relevance_classifier as train_relevance
+    scored = train_relevance(S.latest_posts(staged_posts(spark, tables_dir)),
+                             read_table(spark, tables_dir, "post_labels"))
+    _report_accuracy(spark, work_dir or new_work_dir(spark, "relevance"), "relevance", scored)
+    return scored.predictions
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train on agreed sentiment labels, report held-out accuracy, label every latest post."""
+    from tidepool.operators.classify import sentiment_classifier as train_sentiment
+    scored = train_sentiment(S.latest_posts(staged_posts(spark, tables_dir)),
+                             read_table(spark, tables_dir, "post_labels"))
+    _report_accuracy(spark, work_dir or new_work_dir(spark, "sentiment"), "sentiment", scored)
+    return scored.predictions
