@@ -22,7 +22,7 @@ from tidepool.plans import staged as S
 from tidepool.schemas import POSTS, USERS, Entity
 from tidepool.session import ensure_utc, new_work_dir
 from tidepool.sources import sinks
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread_small_scan
 
 
 def _now(now: datetime | None) -> datetime:
@@ -40,7 +40,7 @@ def _curated_users(spark, d):
 
 
 def _lines(spark, d):
-    return read_table(spark, d, "feed_pages")
+    return spread_small_scan(read_table(spark, d, "feed_pages"))
 
 
 def staged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

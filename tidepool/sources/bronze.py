@@ -1,10 +1,10 @@
 """Landed ("bronze") search pages: validation and parsing.
 
-A landed line is readable when its body is exactly one JSON object.  Each body
-is parsed once into a VARIANT (strict JSON), and the declared page schema is
-read out of it, so a missing field is null, an unexpected field is ignored and
-an empty page simply has no posts.  Nothing is inferred from the data, so a
-sparse batch cannot break the plan.
+A landed line is readable when its body is exactly one JSON object (checked
+with Spark's strict VARIANT parser).  Readable bodies are decoded with the
+declared page schema, so a missing field is null, an unexpected field is
+ignored and an empty page simply has no posts.  Nothing is inferred from the
+data, so a sparse batch cannot break the plan.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tidepool.schemas import FEED_LINES, PAGE
 
 
+# White space JSON allows around a value.
+JSON_BLANKS = " \t\r\n"
+
+
 class CorruptLineError(RuntimeError):
     """Raised in strict mode when a landed line is not a readable page."""
 
@@ -22,23 +26,27 @@ class CorruptLineError(RuntimeError):
 def readable(body: Column | str) -> Column:
     """True when ``body`` (after outer white space) is exactly one JSON object."""
     body = F.col(body) if isinstance(body, str) else body
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    trimmed = F.btrim(body, F.lit(JSON_BLANKS))
     return F.coalesce(F.try_parse_json(body).isNotNull()
                       & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def with_page(lines: DataFrame, keep_variant: bool = False) -> DataFrame:
-    """Add ``ok`` (readable) and ``page`` (struct of the page schema, null if corrupt)."""
+    """Add ``ok`` (readable) and ``page`` (struct of the page schema, null if corrupt).
+
+    Validity comes from a strict parse into a VARIANT; the page itself is
+    read by ``from_json`` straight into the declared schema, which decodes
+    only the fields the plan uses and is several times faster than reading
+    fields back out of the variant.  ``keep_variant`` keeps the parsed
+    variant as ``_v`` for jobs that walk arbitrary fields.
+    """
     v = F.try_parse_json(F.col("body"))
-    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.col("body"), F.lit(JSON_BLANKS))
     ok = F.coalesce(v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-    out = lines.withColumn("_v", v).withColumn("ok", ok)
-    out = out.withColumn(
-        "page",
-        F.when(F.col("ok"), F.try_variant_get(F.col("_v"), "$", PAGE.simpleString())),
-    )
-    if not keep_variant:
-        out = out.drop("_v")
+    out = lines.withColumn("ok", ok)
+    out = out.withColumn("page", F.when(F.col("ok"), F.from_json(F.col("body"), PAGE)))
+    if keep_variant:
+        out = out.withColumn("_v", v)
     return out
 
 
