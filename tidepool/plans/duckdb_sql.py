@@ -458,7 +458,9 @@ WHERE created_at IS NOT NULL
 """
 
 STALE_ROWS = _STAGED_POSTS + """,
-b AS (SELECT max(processed_at) AS batch FROM valid)
+b AS (SELECT max(x) AS batch FROM (SELECT processed_at AS x FROM silver_posts UNION ALL
+                                   SELECT exported_date FROM feed_pages)
+       WHERE regexp_full_match(x, '[0-9]{8}T[0-9]{6}'))
 SELECT s.id, count(*) AS staged_rows, max(c.processed_at) AS target_processed_at
 FROM staged s JOIN b ON s.processed_at = b.batch JOIN curated_posts c ON c.id = s.id
 WHERE c.processed_at > b.batch

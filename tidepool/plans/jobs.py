@@ -59,6 +59,15 @@ def newest_batch(staged: DataFrame, entity: Entity = POSTS) -> str | None:
     return row["b"] if row else None
 
 
+def newest_staged_batch(spark: SparkSession, tables_dir: str, entity: Entity = POSTS) -> str | None:
+    """The newest valid batch id of silver rows or landed lines, read from batch-id columns only."""
+    silver = read_table(spark, tables_dir, f"silver_{entity.name}", ["processed_at"])
+    landed = read_table(spark, tables_dir, "feed_pages", ["exported_date"])
+    ids = silver.select(F.col("processed_at").alias("b")).unionByName(landed.select(F.col("exported_date").alias("b")))
+    row = ids.where(is_batch_id("b")).agg(F.max("b").alias("b")).first()
+    return row["b"] if row else None
+
+
 # ---------------------------------------------------------------------------
 # Curated analytics.
 # ---------------------------------------------------------------------------
@@ -265,7 +274,7 @@ def quarantine_corrupt_lines(spark: SparkSession, tables_dir: str, work_dir: str
 
 def stale_rows(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
     staged = staged_posts(spark, tables_dir)
-    batch_id = batch_id or newest_batch(staged)
+    batch_id = batch_id or newest_staged_batch(spark, tables_dir)
     rows = M.stale_rows(M.staged_batch(staged, POSTS, batch_id), _curated_posts(spark, tables_dir),
                         POSTS, batch_id)
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("staged_rows"),
@@ -294,7 +303,7 @@ def _merge_job(spark, tables_dir, entity, batch_id, now, work_dir):
     silver = read_table(spark, tables_dir, f"silver_{name}")
     staged = S.staged_rows(silver, _lines(spark, tables_dir), entity)
     target = read_table(spark, tables_dir, f"curated_{name}")
-    batch_id = batch_id or newest_batch(staged, entity)
+    batch_id = batch_id or newest_staged_batch(spark, tables_dir, entity)
     work_dir = work_dir or new_work_dir(spark, f"merge_{name}")
     result = M.merge_batch(spark, target, staged, entity, batch_id, _now(now))
     path = sinks.write_version(spark, result.table, f"{work_dir}/curated/{name}", batch_id)
