@@ -47,14 +47,20 @@ def _universal_hash(a: int, b: int):
 
 def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.7, bands: int = BANDS,
                          rows: int = ROWS) -> DataFrame:
-    """(id_a, id_b, sim) with id_a < id_b and exact Jaccard ``sim >= threshold``."""
-    sets = shingle_sets(posts)
-    groups = sets.groupBy("sh").agg(F.collect_list("id").alias("ids"), F.min("id").alias("gid"))
+    """(id_a, id_b, sim) with id_a < id_b and exact Jaccard ``sim >= threshold``.
+
+    Group membership is kept as (id, group) rows, never as a collected list,
+    so a campaign of identical texts adds rows, not one huge array; only the
+    output pairs themselves fan out.
+    """
+    sets = shingle_sets(posts).withColumn("_k", F.xxhash64("sh"))
+    groups = sets.groupBy("_k", "sh").agg(F.min("id").alias("gid"))
+    members = sets.join(groups, ["_k", "sh"]).select("id", "gid")
     base = F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(PRIME)))
-    g = groups.select("gid", "sh", "ids", base.alias("hx"))
     coef = _coefficients(bands * rows)
+    hx = groups.select("gid", "sh", base.alias("hx"))
     mins = [F.array_min(F.transform("hx", _universal_hash(a, b))) for a, b in coef]
-    g = g.select("gid", "sh", "ids", F.array(*mins).alias("mh"))
+    g = hx.select("gid", F.array(*mins).alias("mh"))
     band_keys = F.array(*[F.struct(F.lit(j).alias("band"),
                                    F.xxhash64(F.slice("mh", j * rows + 1, rows)).alias("bucket"))
                           for j in range(bands)])
@@ -62,17 +68,17 @@ def near_duplicate_pairs(posts: DataFrame, threshold: float = 0.7, bands: int =
     cand = (keyed.alias("l").join(keyed.alias("r"), ["band", "bucket"])
             .where(F.col("l.gid") < F.col("r.gid"))
             .select(F.col("l.gid").alias("ga"), F.col("r.gid").alias("gb")).distinct())
-    sh = g.select("gid", "sh", "ids")
-    scored = (cand.join(sh.select(F.col("gid").alias("ga"), F.col("sh").alias("sa"), F.col("ids").alias("ia")), "ga")
-              .join(sh.select(F.col("gid").alias("gb"), F.col("sh").alias("sb"), F.col("ids").alias("ib")), "gb")
-              .select("ia", "ib", (F.size(F.array_intersect("sa", "sb"))
+    sh = groups.select("gid", "sh")
+    scored = (cand.join(sh.select(F.col("gid").alias("ga"), F.col("sh").alias("sa")), "ga")
+              .join(sh.select(F.col("gid").alias("gb"), F.col("sh").alias("sb")), "gb")
+              .select("ga", "gb", (F.size(F.array_intersect("sa", "sb"))
                                    / F.size(F.array_union("sa", "sb"))).alias("sim"))
               .where(F.col("sim") >= threshold))
-    across = (scored.select(F.explode("ia").alias("x"), "ib", "sim")
-              .select("x", F.explode("ib").alias("y"), "sim"))
-    within = (groups.where(F.size("ids") >= 2).select(F.array_sort("ids").alias("ids"))
-              .select("ids", F.posexplode("ids").alias("i", "x"))
-              .select("x", F.explode(F.slice("ids", F.col("i") + 2, F.lit(1 << 30))).alias("y"),
-                      F.lit(1.0).alias("sim")))
+    across = (scored.join(members.select(F.col("gid").alias("ga"), F.col("id").alias("x")), "ga")
+              .join(members.select(F.col("gid").alias("gb"), F.col("id").alias("y")), "gb")
+              .select("x", "y", "sim"))
+    within = (members.alias("m1").join(members.alias("m2"), "gid")
+              .where(F.col("m1.id") < F.col("m2.id"))
+              .select(F.col("m1.id").alias("x"), F.col("m2.id").alias("y"), F.lit(1.0).alias("sim")))
     both = across.unionByName(within)
     return both.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "sim")

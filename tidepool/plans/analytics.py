@@ -337,7 +337,9 @@ def time_range_filter(posts: DataFrame, start: datetime | None = None,
 
 def expand_authors(posts: DataFrame, users: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
     """Curated profiles of the authors of posts matching ``term`` (semi join)."""
-    authors = keyword_search(posts.select("author_id", "text"), term).select(F.col("author_id").alias("_aid"))
+    # Distinct first: a prolific author collapses to one row per task before the shuffle.
+    authors = (keyword_search(posts.select("author_id", "text"), term)
+               .select(F.col("author_id").alias("_aid")).distinct())
     return users.join(authors, users["id"] == authors["_aid"], "left_semi")
 
 
