@@ -151,3 +151,19 @@ def test_json_roundtrip_law(spark, data_dir):
                   | (F.col("ok") & ~again.eqNullSafe(first))
                   | F.col("page_json").contains("\n"))
     assert bad.count() == 0
+
+
+def test_landing_files_round_trip(spark, data_dir, work_dir):
+    from tidepool.plans.landing import land_pages, read_landed_lines
+    from tidepool.sources.bronze import read_landed_json, with_page
+    lines = read_table(spark, f"{data_dir}/odd", "feed_pages")
+    batches = land_pages(spark, lines, f"{work_dir}/bronze")
+    back = read_landed_lines(spark, f"{work_dir}/bronze", batches)
+    ok, msg = same_multiset(rows_of(back.select("exported_date", "body")),
+                            rows_of(lines.select("exported_date", "body")))
+    assert ok, msg
+    names = {r["file_name"] for r in back.select("file_name").distinct().collect()}
+    assert all(n.startswith("search_") and n.endswith(".json") for n in names)
+    scanned = read_landed_json(spark, f"{work_dir}/bronze").where("data IS NOT NULL")
+    expect = with_page(lines).where("ok AND page.data IS NOT NULL")
+    assert scanned.select(F.explode("data")).count() == expect.select(F.explode("page.data")).count()

@@ -497,3 +497,24 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, work_dir: str | N
                              read_table(spark, tables_dir, "post_labels"))
     _report_accuracy(spark, work_dir or new_work_dir(spark, "sentiment"), "sentiment", scored)
     return scored.predictions
+
+
+# ---------------------------------------------------------------------------
+# Landing files.
+# ---------------------------------------------------------------------------
+
+def ndjson_sink(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land every batch's page bodies as one JSON-lines file per batch folder; return the files' lines."""
+    from tidepool.plans.landing import land_pages, read_landed_lines
+    work_dir = work_dir or new_work_dir(spark, "landing")
+    batches = land_pages(spark, _lines(spark, tables_dir), f"{work_dir}/bronze")
+    return read_landed_lines(spark, f"{work_dir}/bronze", batches)
+
+
+def json_scan(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Land the pages as JSON-lines files, then scan the folder: one nested row per page."""
+    from tidepool.plans.landing import land_pages
+    from tidepool.sources.bronze import read_landed_json
+    work_dir = work_dir or new_work_dir(spark, "landing")
+    land_pages(spark, _lines(spark, tables_dir), f"{work_dir}/bronze")
+    return read_landed_json(spark, f"{work_dir}/bronze")
