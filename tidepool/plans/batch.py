@@ -24,7 +24,7 @@ from tidepool.operators.flatten import _entity_rows
 from tidepool.schemas import BATCH_ID_PATTERN, POSTS, USERS, Entity
 from tidepool.sources import sinks
 from tidepool.sources.bronze import with_page
-from tidepool.sources.tables import latest_version
+from tidepool.sources.tables import latest_version, read_batch_folder
 
 
 class InvalidBatchId(ValueError):
@@ -67,8 +67,8 @@ def transform_batch(spark: SparkSession, lines: DataFrame, batch_id: str,
         if silver_root is not None:
             result.posts_path = sinks.write_batch(spark, posts, f"{silver_root}/posts", batch_id, files)
             result.users_path = sinks.write_batch(spark, users, f"{silver_root}/users", batch_id, files)
-            result.posts = spark.read.schema(POSTS.silver).parquet(result.posts_path)
-            result.users = spark.read.schema(USERS.silver).parquet(result.users_path)
+            result.posts = read_batch_folder(spark, f"{silver_root}/posts", batch_id).select(*POSTS.silver_columns)
+            result.users = read_batch_folder(spark, f"{silver_root}/users", batch_id).select(*USERS.silver_columns)
         return result
     finally:
         if silver_root is not None:

@@ -34,7 +34,8 @@ def read_batch_folder(spark: SparkSession, root: str, batch_id: str,
     from pyspark.sql import functions as F
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType(
+            [f for f in schema.fields if f.name != "exported_date"] + [T.StructField("exported_date", T.StringType())]))
     return reader.parquet(root).where(F.col("exported_date") == F.lit(batch_id))
 
 
