@@ -124,3 +124,14 @@ def test_upsert_replaces_without_version_check(spark, case_tables):
     src = spark.createDataFrame([target_row(4, 1, B1)], CURATED_POSTS).drop("updated_at")
     out = {r["id"]: (r["like_count"], r["processed_at"]) for r in M.upsert(target, src, POSTS, NOW).collect()}
     assert out["4"] == (1, B1) and len(out) == 6
+
+
+def test_shuffle_fallback_equals_broadcast_path(spark, case_tables):
+    """With a zero broadcast bound the joins shuffle on the id; results must not change."""
+    target, staged = case_tables
+    a = M.merge_batch(spark, target, staged, POSTS, B2, NOW).table
+    b = M.merge_batch(spark, target, staged, POSTS, B2, NOW, max_broadcast_rows=0).table
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    c = M.backfill(target, staged, POSTS, NOW).table
+    d = M.backfill(target, staged, POSTS, NOW, max_broadcast_rows=0).table
+    assert sorted(map(tuple, c.collect()), key=str) == sorted(map(tuple, d.collect()), key=str)

@@ -16,9 +16,10 @@ Rules (shared by posts and users):
 
 All of this is expressed as one ordering: union target and staged rows and keep
 the first row per id by (version descending, nulls last; staged before target;
-tie-break).  A single-batch merge instead broadcasts the batch's winning ids
-(when their count is below a checked bound) so the large target is filtered
-map-side and never shuffled.
+tie-break).  Whenever the staged ids are few enough (counted against a bound
+before anything is broadcast), they are broadcast: the large target is then
+filtered map-side, only its rows for those ids are ranked, and the rest pass
+through without a shuffle.  Beyond the bound the joins shuffle on the id.
 """
 
 from __future__ import annotations
@@ -72,6 +73,11 @@ def drop_stale(staged_b: DataFrame, target: DataFrame, entity: Entity, batch_id:
     return staged_b.join(newer, staged_b[entity.key] == newer["_tid"], "left_anti")
 
 
+def within_bound(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def _trimmed_len(c: Column) -> Column:
     return F.char_length(F.rtrim(c))
 
@@ -119,14 +125,22 @@ def to_curated(winners: DataFrame, entity: Entity, now: datetime) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in entity.curated.fields])
 
 
-def batch_winners(staged: DataFrame, target: DataFrame, entity: Entity, batch_id: str) -> DataFrame:
-    """The staged rows a merge of ``batch_id`` writes: not stale, best per id."""
-    rows = drop_stale(staged_batch(staged, entity, batch_id), target, entity, batch_id)
-    return top1_per_key(rows, [entity.key], order_by(entity.tie_break))
+def batch_winners(staged: DataFrame, target: DataFrame, entity: Entity, batch_id: str,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The staged rows a merge of ``batch_id`` writes: not stale, best per id.
 
-
-def _broadcast_ok(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    When the batch's ids are few enough (counted), the target's newer
+    versions are first cut down to those ids through a broadcast semi join,
+    so the stale check never shuffles the large target.
+    """
+    rows = staged_batch(staged, entity, batch_id)
+    newer = target.where(F.col(entity.version) > F.lit(batch_id))
+    ids = rows.select(F.col(entity.key).alias("_sid")).distinct()
+    if within_bound(ids, max_broadcast_rows):
+        newer = newer.join(F.broadcast(ids), newer[entity.key] == F.col("_sid"), "left_semi")
+    newer = newer.select(F.col(entity.key).alias("_tid"))
+    fresh = rows.join(newer, rows[entity.key] == newer["_tid"], "left_anti")
+    return top1_per_key(fresh, [entity.key], order_by(entity.tie_break))
 
 
 @dataclass
@@ -144,7 +158,7 @@ def merge_batch(spark: SparkSession, target: DataFrame, staged: DataFrame, entit
     row breaks a key or length rule.  The winners are persisted so the check,
     the size probe and the final write read the batch only once.
     """
-    winners = batch_winners(staged, target, entity, batch_id).persist()
+    winners = batch_winners(staged, target, entity, batch_id, max_broadcast_rows).persist()
     written = winners.count()
     if check and written:
         bad = violations(winners, entity).limit(50).collect()
@@ -222,13 +236,7 @@ def _prepared_staged(staged: DataFrame, entity: Entity) -> DataFrame:
                          F.lit(0).alias("_src"))
 
 
-def newest_wins(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime) -> DataFrame:
-    """Union target and staged rows and keep, per id, the newest version.
-
-    Order: version descending (nulls last), staged before target at equal
-    version, then the entity's tie-break.  Staged winners are converted to the
-    curated form; target winners pass through unchanged.
-    """
+def _rank_newest(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime) -> DataFrame:
     both = _prepared_target(target, entity).unionByName(_prepared_staged(staged, entity))
     orders = ([F.col(entity.version).desc_nulls_last(), F.col("_src").asc()]
               + order_by(entity.tie_break, {"created_at": "_ctext"}))
@@ -242,6 +250,30 @@ def newest_wins(target: DataFrame, staged: DataFrame, entity: Entity, now: datet
     return best.select(*[F.col(f.name).cast(f.dataType) for f in entity.curated.fields])
 
 
+def newest_wins(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Union target and staged rows and keep, per id, the newest version.
+
+    Order: version descending (nulls last), staged before target at equal
+    version, then the entity's tie-break.  Staged winners are converted to the
+    curated form; target winners pass through unchanged.
+
+    When the staged rows touch at most ``max_broadcast_rows`` ids (counted),
+    those ids are broadcast: target rows of other ids pass through map-side
+    and only the touched ones are shuffled and ranked.  Otherwise target and
+    staged rows are ranked together in one shuffle by id.
+    """
+    key = entity.key
+    ids = staged.select(F.col(key).alias("_sid")).distinct()
+    if within_bound(ids, max_broadcast_rows):
+        b = F.broadcast(ids)
+        touched = target.join(b, target[key] == b["_sid"], "left_semi")
+        untouched = target.join(b, target[key] == b["_sid"], "left_anti")
+        ranked = _rank_newest(touched, staged, entity, now)
+        return untouched.select(*entity.curated_columns).unionByName(ranked)
+    return _rank_newest(target, staged, entity, now)
+
+
 def backfill(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime,
              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> BackfillResult:
     """Merge every valid staged batch at once, equal to merging them in ascending order.
@@ -261,5 +293,5 @@ def backfill(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime
         if n_skipped <= max_broadcast_rows:
             bad = F.broadcast(bad)
         kept = valid.join(bad, entity.version, "left_anti")
-    table = newest_wins(target, kept, entity, now)
+    table = newest_wins(target, kept, entity, now, max_broadcast_rows)
     return BackfillResult(table=table, skipped=skipped, invalid_rows=invalid)
