@@ -20,7 +20,7 @@ from tidepool.operators import merge as M
 from tidepool.plans import analytics as A
 from tidepool.plans import staged as S
 from tidepool.schemas import POSTS, USERS, Entity
-from tidepool.session import ensure_utc, new_work_dir
+from tidepool.session import checkpoint_root, ensure_utc, new_work_dir
 from tidepool.sources import sinks
 from tidepool.sources.tables import read_table, spread_small_scan
 
@@ -331,6 +331,11 @@ def _backfill_job(spark, tables_dir, entity, now, work_dir):
     staged = S.staged_rows(read_table(spark, tables_dir, f"silver_{name}"), _lines(spark, tables_dir), entity)
     target = read_table(spark, tables_dir, f"curated_{name}")
     work_dir = work_dir or new_work_dir(spark, f"backfill_{name}")
+    # The staged rows feed the skip check, the key count, the report of
+    # invalid batch ids and the final ranking: flatten the pages once and
+    # keep the result in the shared checkpoint folder.
+    checkpoint_root(spark)
+    staged = staged.checkpoint()
     res = M.backfill(target, staged, entity, _now(now))
     res.skipped.write.mode("errorifexists").parquet(f"{work_dir}/reports/{name}_skipped_batches")
     res.invalid_rows.write.mode("errorifexists").parquet(f"{work_dir}/reports/{name}_invalid_batch_rows")
