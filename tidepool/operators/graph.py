@@ -26,6 +26,10 @@ def reply_pairs(posts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("w"))
 
 
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key(c: str) -> F.Column:
     # Ids are decimal digits: compare them as whole numbers, keep the text.
     return F.struct(F.col(c).cast("decimal(38,0)").alias("n"), F.col(c).alias("s"))
@@ -42,9 +46,11 @@ def connected_components(posts: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = posts.sparkSession
     checkpoint_root(spark)
     pairs = reply_pairs(posts).select("src", "dst")
+    # Edges are hash-partitioned once by the vertex they are joined on and
+    # kept; every round then shuffles only the (smaller) vertex table.
     edges = (pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
              .unionByName(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+             .distinct().repartition(_partitions(spark), "a").persist(StorageLevel.MEMORY_AND_DISK))
     labels = edges.select(F.col("a").alias("v")).distinct().select("v", _key("v").alias("label"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
@@ -81,7 +87,7 @@ def pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     e = reply_pairs(posts)
     out_w = e.groupBy("src").agg(F.sum("w").alias("ow"))
     edges = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("ow")).alias("p"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .repartition(_partitions(spark), "src").persist(StorageLevel.MEMORY_AND_DISK))
     verts = (e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct()
              .join(out_w.withColumnRenamed("src", "v"), "v", "left")
              .select("v", F.col("ow").isNull().alias("dangling"))
