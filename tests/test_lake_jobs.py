@@ -42,8 +42,10 @@ def lines(spark, bodies, batch_id=B2):
 
 def test_transform_and_merge_hand_pages(spark, work_dir):
     ln = lines(spark, [PAGE1, PAGE2, PAGE3])
-    t = batch.transform_batch(spark, ln, B2, silver_root=f"{work_dir}/silver")
+    t = batch.transform_batch(spark, ln, B2, silver_root=f"{work_dir}/silver", staging_root=f"{work_dir}/staging")
     assert t.posts.count() == 3 and t.users.count() == 3 and t.corrupt_lines == 0
+    from tidepool.sources.tables import latest_version
+    assert spark.read.parquet(latest_version(spark, f"{work_dir}/staging/posts")[2]).count() == 3
     empty_posts = spark.createDataFrame([], POSTS.curated)
     empty_users = spark.createDataFrame([], "id string, name string, username string, created_at timestamp_ntz, "
                                             "processed_at string, updated_at timestamp_ntz")

@@ -47,12 +47,15 @@ class TransformResult:
 
 
 def transform_batch(spark: SparkSession, lines: DataFrame, batch_id: str,
-                    silver_root: str | None = None, files: int | None = None) -> TransformResult:
+                    silver_root: str | None = None, files: int | None = None,
+                    staging_root: str | None = None) -> TransformResult:
     """Flatten one landed batch into silver posts and users.
 
     The batch's lines are parsed once and kept (memory, then disk) while the
     corrupt-line count and both entity writes read them.  With ``silver_root``
-    each entity replaces only ``<root>/<entity>/exported_date=<batch>``.
+    each entity replaces only ``<root>/<entity>/exported_date=<batch>``.  With
+    ``staging_root`` the staging tables are replaced by this batch too (a new
+    complete version of ``<staging_root>/<entity>``).
     """
     require_batch_id(batch_id)
     parsed = with_page(lines.where(F.col("exported_date") == F.lit(batch_id)).select("body"))
@@ -69,6 +72,9 @@ def transform_batch(spark: SparkSession, lines: DataFrame, batch_id: str,
             result.users_path = sinks.write_batch(spark, users, f"{silver_root}/users", batch_id, files)
             result.posts = read_batch_folder(spark, f"{silver_root}/posts", batch_id).select(*POSTS.silver_columns)
             result.users = read_batch_folder(spark, f"{silver_root}/users", batch_id).select(*USERS.silver_columns)
+        if staging_root is not None:
+            sinks.write_version(spark, result.posts, f"{staging_root}/posts", batch_id)
+            sinks.write_version(spark, result.users, f"{staging_root}/users", batch_id)
         return result
     finally:
         if silver_root is not None:
