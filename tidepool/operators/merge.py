@@ -29,6 +29,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tidepool.functions.timefn import is_batch_id, ntz_literal, parse_created_at
 from tidepool.operators.dedup import order_by, top1_per_key
@@ -125,15 +126,14 @@ def to_curated(winners: DataFrame, entity: Entity, now: datetime) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in entity.curated.fields])
 
 
-def batch_winners(staged: DataFrame, target: DataFrame, entity: Entity, batch_id: str,
+def batch_winners(rows: DataFrame, target: DataFrame, entity: Entity, batch_id: str,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The staged rows a merge of ``batch_id`` writes: not stale, best per id.
+    """The staged rows of ``batch_id`` (``rows``) a merge writes: not stale, best per id.
 
     When the batch's ids are few enough (counted), the target's newer
     versions are first cut down to those ids through a broadcast semi join,
     so the stale check never shuffles the large target.
     """
-    rows = staged_batch(staged, entity, batch_id)
     newer = target.where(F.col(entity.version) > F.lit(batch_id))
     ids = rows.select(F.col(entity.key).alias("_sid")).distinct()
     if within_bound(ids, max_broadcast_rows):
@@ -158,8 +158,12 @@ def merge_batch(spark: SparkSession, target: DataFrame, staged: DataFrame, entit
     row breaks a key or length rule.  The winners are persisted so the check,
     the size probe and the final write read the batch only once.
     """
-    winners = batch_winners(staged, target, entity, batch_id, max_broadcast_rows).persist()
+    # The batch's rows feed the key-count probe, the stale check and the
+    # ranking: flatten them once.
+    rows = staged_batch(staged, entity, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = batch_winners(rows, target, entity, batch_id, max_broadcast_rows).persist()
     written = winners.count()
+    rows.unpersist()
     if check and written:
         bad = violations(winners, entity).limit(50).collect()
         if bad:
