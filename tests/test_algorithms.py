@@ -3,7 +3,6 @@
 import re
 import unicodedata
 from collections import defaultdict
-from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import hashtags
 from tidepool.operators import classify, graph, similarity, sketches
 from tidepool.plans import jobs, staged
-from tidepool.schemas import POSTS
 from tidepool.sources.tables import read_table
 
 

@@ -104,3 +104,19 @@ def test_init_tables_creates_once(spark, work_dir):
     again = batch.init_tables(spark, work_dir)
     assert again == made
     assert latest_version(spark, f"{work_dir}/curated/posts")[2] == made["curated/posts"]
+
+
+def test_flatten_building_blocks(spark):
+    from tidepool.operators.flatten import (expand_struct, explode_array, flatten_entities,
+                                            project_nested, stamp_batch)
+    df = spark.createDataFrame(
+        [(1, [("a", (1,)), ("b", (2,))]), (2, []), (3, None)],
+        "k int, arr array<struct<s:string, m:struct<n:int>>>")
+    exploded = explode_array(df, "arr")
+    assert exploded.count() == 2
+    assert expand_struct(exploded, "e").columns == ["s", "m"]
+    flat = project_nested(expand_struct(exploded, "e"), [("s", "s"), ("n", "m.n")])
+    assert sorted(map(tuple, flat.collect())) == [("a", 1), ("b", 2)]
+    fe = flatten_entities(df, "arr", [("s", "s"), ("n", "m.n")], keep=["k"])
+    assert sorted(map(tuple, fe.collect())) == [(1, "a", 1), (1, "b", 2)]
+    assert stamp_batch(fe, "20240102T070000").select("processed_at").distinct().first()[0] == "20240102T070000"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,11 +71,6 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for APIs that need a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -104,16 +98,3 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     if not fs.exists(d.getParent()):
         fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (callers never pass input paths)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
