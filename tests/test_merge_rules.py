@@ -81,7 +81,7 @@ def test_violations_fail_before_write(spark):
 
 
 def sequential(spark, target, staged, entity):
-    """Reference: merge every valid batch in ascending order, skipping failing ones."""
+    """Brute force: merge every valid batch in ascending order, skipping failing ones."""
     batches = sorted({r[0] for r in staged.select(entity.version).collect()
                       if r[0] and len(r[0]) == 15 and r[0][8] == "T"})
     table = target
