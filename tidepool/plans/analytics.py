@@ -353,3 +353,24 @@ def assign_windows(posts: DataFrame) -> DataFrame:
     p = posts.where(F.col("created_at").isNotNull()).select("id", "created_at")
     return p.select("id", F.explode(covering_run_times("created_at")).alias("run")) \
         .select("id", batch_id_of("run").alias("batch_id"))
+
+
+def hashtag_trends(posts: DataFrame, k: int = 10, baseline_days: int = 7) -> DataFrame:
+    """The k hashtags rising fastest each day against their own trailing week.
+
+    For a (day, hashtag) with posts, baseline = average daily posts of the
+    hashtag over the ``baseline_days`` days before (days without posts count
+    0) and growth = posts / (baseline + 1).  Ranked per day by growth, then
+    posts, then hashtag.  Counts are aggregated per (day, hashtag) first, so
+    the per-hashtag window sees one row per day, however hot the hashtag.
+    """
+    counts = (post_hashtags(_day(posts.select("text", "created_at")))
+              .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts")))
+    counts = counts.withColumn("_d", F.unix_date("day"))
+    w = Window.partitionBy("hashtag").orderBy("_d").rangeBetween(-baseline_days, -1)
+    scored = counts.withColumn(
+        "baseline", F.coalesce(F.sum("posts").over(w), F.lit(0)) / F.lit(float(baseline_days)))
+    scored = scored.withColumn("growth", F.col("posts") / (F.col("baseline") + F.lit(1.0)))
+    r = Window.partitionBy("day").orderBy(F.col("growth").desc(), F.col("posts").desc(), F.col("hashtag"))
+    return (scored.withColumn("rank", F.row_number().over(r)).where(F.col("rank") <= k)
+            .select("day", F.col("rank").cast("int"), "hashtag", "posts", "baseline", "growth"))

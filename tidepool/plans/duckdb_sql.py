@@ -473,7 +473,24 @@ WHERE processed_at IS DISTINCT FROM (SELECT max(processed_at) FROM silver_posts
                                      WHERE regexp_full_match(processed_at, '[0-9]{8}T[0-9]{6}'))
 """
 
+HASHTAG_TRENDS = f"""
+WITH t AS (SELECT CAST(created_at AS DATE) AS day, unnest({_HASHTAGS}) AS hashtag
+           FROM curated_posts WHERE created_at IS NOT NULL),
+c AS (SELECT day, hashtag, count(*) AS posts FROM t GROUP BY ALL),
+s AS (SELECT c.day, c.hashtag, c.posts,
+             coalesce((SELECT sum(p.posts) FROM c p WHERE p.hashtag = c.hashtag
+                       AND p.day >= c.day - 7 AND p.day < c.day), 0) / 7.0 AS baseline
+      FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts, baseline, growth FROM (
+  SELECT *, posts / (baseline + 1.0) AS growth,
+         row_number() OVER (PARTITION BY day ORDER BY posts / (baseline + 1.0) DESC, posts DESC, hashtag)
+           AS rank
+  FROM s)
+WHERE rank <= 10
+"""
+
 ALL = {
+    "hashtag_trends": HASHTAG_TRENDS,
     "hashtag_daily_counts": HASHTAG_DAILY_COUNTS,
     "top_hashtags_daily": TOP_HASHTAGS_DAILY,
     "keyword_daily_volume": KEYWORD_DAILY_VOLUME,

@@ -523,3 +523,8 @@ def json_scan(spark: SparkSession, tables_dir: str, work_dir: str | None = None)
     work_dir = work_dir or new_work_dir(spark, "landing")
     land_pages(spark, _lines(spark, tables_dir), f"{work_dir}/bronze")
     return read_landed_json(spark, f"{work_dir}/bronze")
+
+
+def hashtag_trends(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The hashtags rising fastest each day against their own trailing week."""
+    return A.hashtag_trends(_curated_posts(spark, tables_dir), k)
