@@ -120,3 +120,26 @@ def test_flatten_building_blocks(spark):
     fe = flatten_entities(df, "arr", [("s", "s"), ("n", "m.n")], keep=["k"])
     assert sorted(map(tuple, fe.collect())) == [(1, "a", 1), (1, "b", 2)]
     assert stamp_batch(fe, "20240102T070000").select("processed_at").distinct().first()[0] == "20240102T070000"
+
+
+def test_check_keys_reports_injected_faults(spark):
+    from tidepool.operators.quality import check_keys
+    t = datetime(2024, 1, 1)
+    # Made-up faulty rows: two null ids, a repeated id, missing update times.
+    posts = spark.createDataFrame([(None, t), (None, None), ("1", t), ("1", None), ("2", t)],
+                                  "id string, updated_at timestamp_ntz")
+    users = spark.createDataFrame([("9", t)], "id string, updated_at timestamp_ntz")
+    got = {(r["tbl"], r["problem"], r["id"]): r["n_rows"]
+           for r in check_keys({"posts": posts, "users": users}).collect()}
+    assert got == {("posts", "null_id", None): 2, ("posts", "duplicate_id", "1"): 2,
+                   ("posts", "null_updated_at", None): 1, ("posts", "null_updated_at", "1"): 1}
+
+
+def test_quarantine_strict_mode(spark, data_dir, work_dir):
+    from tidepool.plans import jobs
+    from tidepool.sources.bronze import CorruptLineError
+    tables = f"{data_dir}/odd"
+    got = jobs.quarantine_corrupt_lines(spark, tables, work_dir=f"{work_dir}/q")
+    assert got.count() >= 1
+    with pytest.raises(CorruptLineError):
+        jobs.quarantine_corrupt_lines(spark, tables, work_dir=f"{work_dir}/q2", strict=True)
