@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  UTC keeps formatting of zone-less timestamps
 # free of daylight-saving gaps; AQE coalesces small shuffles, splits skewed
@@ -98,3 +98,21 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     if not fs.exists(d.getParent()):
         fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with ``new_work_dir``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def write_and_read(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write a frame as a table in the shared work folder and read it back.
+
+    Cuts the lineage: a lost executor rereads the table instead of redoing
+    the work.  Returns the table and its folder, for ``remove_own``.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
