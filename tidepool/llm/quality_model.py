@@ -2,7 +2,8 @@
 
 1. Evidence: tokens (words, and the shapes words are written in) whose share
    differs between good and bad labelled documents give log-odds; a document's
-   evidence is their sum over its distinct tokens.
+   evidence is their sum over its distinct tokens.  Poor writing and toxic
+   speech are judged apart, so that neat prose cannot outweigh an insult.
 2. Each site's mean probability is shrunk towards the corpus mean, and each
    path's towards its site's, by an empirical Bayes prior: few documents say
    little about a site, many say much.
@@ -25,68 +26,80 @@ from tidepool.session import write_and_read
 
 #: The classifier is fitted on about this many labelled documents at most.
 TRAINING_DOCS = 40_000
-#: Tokens kept: those that tell good from bad most surely.
+#: A token must occur in this many of them.
+MIN_DOCS = 8
+#: Tokens kept for each aspect: those that tell good from bad most surely.
 MAX_TOKENS = 20_000
-MIN_DEVIATION = 4.0
+MIN_DEVIATION = 7.0
 #: A document's own evidence is held within these log-odds.
 MAX_EVIDENCE = 12.0
 
+ASPECTS = ["well_written", "civil"]
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def document_tokens(text: str | None) -> set[str]:
-    """Distinct lower-case words and word shapes (``Aa``, ``A!!``, ``a***``, ``0``) of a text."""
-    words = set((text or "").split())
+    """Distinct lower-case words of a text, the shapes they are written in, and its length and repetition.
+
+    Shapes look like ``=Aa``, ``=A!!``, ``=a***`` or ``=0``; ``=length7`` has 64
+    to 127 words, and of ``=repeats3`` three tenths are repeats.
+    """
+    all_words = (text or "").split()
+    words = set(all_words)
     shapes = {"=" + re.sub(r"[0-9]+", "0", re.sub(r"[a-zß-öø-ÿ]+", "a", re.sub(r"[A-ZÀ-ÖØ-Þ]+", "A", w)))[:12] for w in words}
+    shapes |= {f"=length{len(all_words).bit_length()}", f"=repeats{10 - 10 * len(words) // max(len(all_words), 1)}"}
     return shapes.union(*(LETTERS.findall(w.lower()) for w in words))
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([list(document_tokens(t)) for t in batch.column(1).to_pylist()], pa.list_(pa.string()))],
-                ["good", "tokens"])
-    return docs.select("good", "text").mapInArrow(run, "good boolean, tokens array<string>")
+            tokens = pa.array([list(document_tokens(t)) for t in batch.column(2).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), tokens], [*ASPECTS, "tokens"])
+    return docs.select(*ASPECTS, "text").mapInArrow(run, "well_written boolean, civil boolean, tokens array<string>")
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[float, dict[str, float]]:
-    """Prior log-odds of a good document, and log-odds per token, from labelled documents.
+def fit(docs: DataFrame, labels: DataFrame) -> list[tuple[float, dict[str, float]]]:
+    """For each aspect, the prior log-odds that a document is good and the log-odds of each telling token.
 
-    ``labels`` has doc_id, quality and toxic; a document is good when its
-    quality is 1 and it isn't toxic.  Null labels are left out.  Of more than
-    ``TRAINING_DOCS`` labelled documents, a fixed random share is used.
+    ``labels`` has doc_id, quality and toxic, 0 or 1; a missing one counts as
+    good.  Of more than ``TRAINING_DOCS`` labelled documents, a fixed random
+    share is used.  Copies of one text count once.
     """
-    known = labels.where(F.col("quality").isNotNull()).select(
-        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")).distinct()
+    known = labels.select("doc_id", (F.coalesce("quality", F.lit(1)) == 1).alias("well_written"),
+                          (F.coalesce("toxic", F.lit(0)) == 0).alias("civil")).distinct()
     share = min(1.0, TRAINING_DOCS / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    t, _ = write_and_read(_tokens(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), "training")
-    totals = {r["good"]: r["count"] for r in t.groupBy("good").count().collect()}
-    n_good, n_bad = totals.get(True, 0), totals.get(False, 0)
-    prior = float(np.log((n_good + 1) / (n_bad + 1)))
-    if not n_good or not n_bad:
-        return prior, {}
-    # Shares with half a document added, so that a token unseen on one side stays finite.
-    p_good, p_bad = (F.col("g") + 0.5) / (n_good + 1), (F.col("b") + 0.5) / (n_bad + 1)
-    spread = F.sqrt(1 / (F.col("g") + 0.5) + 1 / (F.col("b") + 0.5))
-    found = (t.select("good", F.explode("tokens").alias("token")).groupBy("token")
-             .agg(F.count_if("good").alias("g"), F.count_if(~F.col("good")).alias("b"))
-             .select("token", F.log(p_good / p_bad).alias("w"), (F.abs(F.log(p_good / p_bad)) / spread).alias("z"))
-             .where(F.col("z") > MIN_DEVIATION).orderBy(F.desc("z"), "token").limit(MAX_TOKENS))
-    return prior, {r["token"]: r["w"] for r in found.collect()}
-
-
-def document_probability(docs: DataFrame, model: tuple[float, dict[str, float]], carry: list[str]) -> DataFrame:
-    """``carry`` columns of ``docs`` and ``p``: the classifier's probability that a document is good."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    t, _ = write_and_read(_tokens(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])), "training")
+    counts = t.select(*ASPECTS, F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(a).alias(a) for a in ASPECTS])
+    counts, _ = write_and_read(counts.where(F.col("n") >= MIN_DOCS), "tokens")
+    n, *good = t.agg(F.count(F.lit(1)), *[F.count_if(a) for a in ASPECTS]).first()
+    models = []
+    for aspect, n_good in zip(ASPECTS, good, strict=True):
+        n_bad = n - n_good
+        prior = float(np.log((n_good + 1) / (n_bad + 1)))
+        # Half a document is added to each side, so that a token unseen on one stays finite.
+        g, b = (F.col(aspect) + 0.5) / (n_good + 1), (F.col("n") - F.col(aspect) + 0.5) / (n_bad + 1)
+        p = (F.col("n") + 1) / (n + 2)
+        deviation = F.abs(g - b) / F.sqrt(p * (1 - p) * (1 / (n_good + 1) + 1 / (n_bad + 1)))
+        telling = (counts.select("token", F.log(g / b).alias("w"), deviation.alias("z")).where(F.col("z") > MIN_DEVIATION)
+                   .orderBy(F.desc("z"), "token").limit(MAX_TOKENS))
+        models.append((prior, {r["token"]: r["w"] for r in telling.collect()} if n_good and n_bad else {}))
+    return models
+
+
+def document_probability(docs: DataFrame, models: list[tuple[float, dict[str, float]]], carry: list[str]) -> DataFrame:
+    """``carry`` columns of ``docs`` and ``p``: the classifier's probability that a document is good in every aspect."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches):
-        prior, weights = shared.value
         for batch in batches:
-            logits = np.array([prior + sum(map(weights.__getitem__, document_tokens(t) & weights.keys()))
-                               for t in batch.column(len(carry)).to_pylist()], dtype=float)
-            p = 1 / (1 + np.exp(-np.clip(logits, -MAX_EVIDENCE, MAX_EVIDENCE)))
+            tokens = [document_tokens(t) for t in batch.column(len(carry)).to_pylist()]
+            p = np.ones(len(tokens))
+            for prior, weights in shared.value:
+                odds = np.array([prior + sum(map(weights.__getitem__, t & weights.keys())) for t in tokens], dtype=float)
+                p *= 1 / (1 + np.exp(-np.clip(odds, -MAX_EVIDENCE, MAX_EVIDENCE)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], pa.array(p)], [*carry, "p"])
 
     d = docs.select(*carry, "text")
@@ -117,12 +130,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path
 
     Odd input: a null text has no tokens and gets the prior; null sites and
     paths are groups of their own; repeated rows are scored alike; without
-    labels of both kinds every document gets the prior; other columns are
+    labels of both kinds an aspect adds only its prior; other columns are
     ignored.
     """
-    model = fit(docs, labels)
+    models = fit(docs, labels)
     d = docs.select("doc_id", F.col(site).alias("site"), F.col(path).alias("path"), "text")
-    scored, _ = write_and_read(document_probability(d, model, ["doc_id", "site", "path"]), "quality")
+    scored, _ = write_and_read(document_probability(d, models, ["doc_id", "site", "path"]), "quality")
     sums = [F.count(F.lit(1)).alias("n"), F.sum("p").alias("sum_p"), F.sum(F.col("p") ** 2).alias("sum_p2")]
     paths, _ = write_and_read(scored.groupBy("site", "path").agg(*sums), "quality-paths")
     sites = paths.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "sum_p", "sum_p2")])
