@@ -27,7 +27,7 @@ from tidepool.session import write_and_read
 
 PERIOD = 10_000
 BLOCK_DOCS = 8
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 
 
 def whole_parts(weights: dict, period: int = PERIOD) -> dict:

@@ -78,16 +78,15 @@ def _measured(docs: DataFrame) -> DataFrame:
             .withColumn("failed", base | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))))
 
 
-def host_failure_rates(docs: DataFrame, host: str = "source") -> DataFrame:
+def host_failure_rates(measured: DataFrame) -> DataFrame:
     """``host``, ``n_docs``, ``n_failed`` and ``rate``: failures shrunk towards what hosts usually have.
 
-    The prior is a beta distribution fitted by moments to the hosts' own
-    rates.  A host with few documents stays near the prior's mean; one with
-    many is judged by its own.
+    ``measured`` has the ``host`` and ``failed`` of every document.  The prior
+    is a beta distribution fitted by moments to the hosts' own rates.  A host
+    with few documents stays near the prior's mean; one with many is judged by
+    its own.
     """
-    counts, _ = write_and_read(
-        _measured(docs).groupBy(F.col(f"doc.`{host}`").alias("host"))
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")), "hosts")
+    counts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
     m = counts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"),
                    F.avg(1 / F.col("n_docs")).alias("per_doc")).first()
@@ -98,12 +97,12 @@ def host_failure_rates(docs: DataFrame, host: str = "source") -> DataFrame:
     return counts.withColumn("rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
 
 
-def _judged(docs: DataFrame, host: str) -> DataFrame:
-    bad = (host_failure_rates(docs, host).where(F.col("rate") > MAX_HOST_FAILURES)
-           .select("host", F.lit(True).alias("host_rejected")))
-    d = _measured(docs)
-    return (d.join(bad, d[f"doc.`{host}`"].eqNullSafe(bad["host"]), "left")
-            .withColumn("kept", ~F.col("failed") & F.col("host_rejected").isNull()))
+def _judged(docs: DataFrame, host: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the measured documents and ``kept``.  Texts are measured once: both uses read a table."""
+    measured, _ = write_and_read(_measured(docs).select(*columns, "failed", F.col(f"doc.`{host}`").alias("host")), "measures")
+    bad = host_failure_rates(measured).where(F.col("rate") > MAX_HOST_FAILURES).select(F.col("host").alias("bad"), F.lit(True).alias("out"))
+    return (measured.join(bad, F.col("host").eqNullSafe(F.col("bad")), "left")
+            .withColumn("kept", ~F.col("failed") & F.col("out").isNull()))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -115,10 +114,10 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     included); base_failed (too short or too repetitive); kept (broke no rule,
     and its host isn't one that mostly fails).
     """
-    return _judged(docs, host).select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                      "n_repeat_words", "base_failed", "kept")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return _judged(docs, host, ["doc.doc_id", *columns]).select("doc_id", *columns, "kept")
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` whose verdict is to keep them, columns unchanged."""
-    return _judged(docs, host).where("kept").select("doc.*")
+    return _judged(docs, host, ["doc"]).where("kept").select("doc.*")
