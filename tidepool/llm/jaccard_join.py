@@ -25,9 +25,9 @@ from tidepool.session import write_and_read
 
 WORDS = 5
 PERCENT = 80
-#: A shingle in more than this share of documents counts as frequent.  The
-#: frequent ones are at most (mean set size / share), whatever the corpus.
-FREQUENT = 1 / 5000
+#: How many of the most frequent shingles are put last in the order.  Any order
+#: gives the same result; a shorter list only makes index lists longer.
+ORDERED = 2_000_000
 COUNTED_AT_ONCE = 4_000_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
@@ -48,20 +48,22 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def _count_frequent(batches):
-    """Shingles that stand out within a slice of documents, with their counts there."""
+    """Shingles that different sets of a slice of documents share, with their counts there."""
     def counted(sets):
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= max(3, len(sets) * FREQUENT)
+        values, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        often = counts > 1
         return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["token", "n"])
 
-    held, size = [], 0
+    held, size = {}, 0
     for batch in batches:
         for text in batch.column(0).to_pylist():
-            held.append(shingles(text))
-            size += len(held[-1])
+            s = shingles(text)
+            key = xxhash.xxh3_128_digest(s.tobytes())
+            size += 0 if key in held else len(s)
+            held[key] = s
             if size > COUNTED_AT_ONCE:
                 yield counted(held)
-                held, size = [], 0
+                held, size = {}, 0
     if held:
         yield counted(held)
 
@@ -123,8 +125,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     d = docs.select(F.col("doc_id").cast("long"), "text")
     share = d.select("text").mapInArrow(_count_frequent, "token long, n long")
-    least = max(d.count() * FREQUENT, 3)
-    found = share.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+    found = (share.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") > 3)
+             .orderBy(F.desc("n"), "token").limit(ORDERED).toPandas())
     tokens = found["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(tokens)
     frequent = spark.sparkContext.broadcast((tokens[order], found["n"].to_numpy(dtype=np.int64)[order]))

@@ -34,13 +34,19 @@ def keep_wanted(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
-                    verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    verify: Callable[[DataFrame], DataFrame], every_pair: bool = True) -> DataFrame:
     """``vertex``, ``component`` for every set similar to some other one.
 
     ``lists`` has ``token`` (the list), ``id`` and ``size`` of each member, and
     any columns that ``may_match`` uses: given the aliases of two members, the
-    cheap condition that every similar pair meets.  ``verify`` returns those of
-    the pairs ``a``, ``b`` (a < b) that are similar.
+    cheap condition that every similar pair meets.  Members are lined up by
+    ``size``, so it should place similar ones side by side.  ``verify`` returns
+    those of the pairs ``a``, ``b`` (a < b) that are similar.
+
+    With ``every_pair``, all pairs across a list's classes are compared in the
+    end.  Without it, only neighbouring classes are, again and again until
+    nothing new turns up: always linear work, for lists that are themselves
+    only likely to hold similar sets.
     """
     info = F.struct(*[c for c in lists.columns if c != "token"])
     w = Window.partitionBy("token").orderBy("size", "id")
@@ -50,18 +56,35 @@ def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
+    def with_class(classes: DataFrame) -> DataFrame:
+        # A member without links is a class of its own.
+        return (shared.select("token", "x").join(classes, F.col("x.id") == F.col("vertex"), "left")
+                .select("token", "x", F.coalesce("component", F.col("x.id")).alias("class")))
+
     tried, _ = write_and_read(ordered(shared.where(F.col("y").isNotNull() & may_match("x", "y"))), "pairs")
     links, _ = write_and_read(verify(tried), "links")
     classes = components(links)
-    # A member without links is a class of its own.
-    known = shared.select("token", "x").join(classes, F.col("x.id") == F.col("vertex"), "left") \
-        .select("token", "x", F.coalesce("component", F.col("x.id")).alias("class"))
-    mixed = known.groupBy("token", "class").count().groupBy("token").agg(
-        F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
-    known = known.join(mixed.where(F.col("classes") > 1), "token")
-    others = known.where(F.col("class") != F.col("largest")).select(
-        F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
-    rest = known.select("token", "x", "class").join(
-        others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y"))
-    late, _ = write_and_read(verify(ordered(rest).join(tried, ["a", "b"], "left_anti")), "links")
-    return components(links.unionByName(late)) if late.limit(1).count() else classes
+    while True:
+        if every_pair:
+            known = with_class(classes)
+            mixed = known.groupBy("token", "class").count().groupBy("token").agg(
+                F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
+            known = known.join(mixed.where(F.col("classes") > 1), "token")
+            others = known.where(F.col("class") != F.col("largest")).select(
+                F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
+            rest = known.select("token", "x", "class").join(
+                others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y"))
+        else:
+            firsts = with_class(classes).groupBy("token", "class").agg(F.min(F.struct("x.size", "x.id", "x")).alias("f"))
+            in_line = Window.partitionBy("token").orderBy("f.size", "f.id")
+            rest = (firsts.select(F.col("f.x").alias("x"), F.lag("f.x").over(in_line).alias("y"))
+                    .where(F.col("y").isNotNull() & may_match("x", "y")))
+        new, _ = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
+        late, _ = write_and_read(verify(new), "links")
+        if not late.limit(1).count():
+            return classes
+        links = links.unionByName(late)
+        classes = components(links)
+        if every_pair:
+            return classes
+        tried = tried.unionByName(new)
