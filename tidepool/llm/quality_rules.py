@@ -24,7 +24,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 50          # percent of words inside repeated three-word windows
 MAX_SYMBOLS_PER_WORD = 0.5
-MAX_HOST_FAILURES = 0.5    # a host whose shrunk failure rate is above this is rejected whole
+MAX_HOST_FAILURES = 0.8    # a host whose shrunk failure rate is above this is rejected whole
 
 
 def _text(c: Column) -> Column:
