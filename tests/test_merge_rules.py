@@ -126,12 +126,16 @@ def test_upsert_replaces_without_version_check(spark, case_tables):
     assert out["4"] == (1, B1) and len(out) == 6
 
 
-def test_shuffle_fallback_equals_broadcast_path(spark, case_tables):
-    """With a zero broadcast bound the joins shuffle on the id; results must not change."""
-    target, staged = case_tables
-    a = M.merge_batch(spark, target, staged, POSTS, B2, NOW).table
-    b = M.merge_batch(spark, target, staged, POSTS, B2, NOW, max_broadcast_rows=0).table
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    c = M.backfill(target, staged, POSTS, NOW).table
-    d = M.backfill(target, staged, POSTS, NOW, max_broadcast_rows=0).table
-    assert sorted(map(tuple, c.collect()), key=str) == sorted(map(tuple, d.collect()), key=str)
+def test_an_unreadable_time_skips_only_its_own_batch(spark, case_tables):
+    target, _ = case_tables
+    good = ("a", "c", "2024-01-02T03:04:05.987Z", "50", None, 1, 0, 0, "fine", B1, B1)
+    junk = ("a", "c", "yesterday", "51", None, 1, 0, 0, "bad time", B2, B2)
+    staged = spark.createDataFrame([good, junk], "author_id string, conversation_id string, created_at string, id string, "
+                                   "in_reply_to_user_id string, like_count long, quote_count long, reply_count long, "
+                                   "text string, processed_at string, exported_date string")
+    res = M.backfill(target, staged, POSTS, NOW)
+    assert {r["id"] for r in res.table.collect()} >= {"50"} and not res.table.where("id = '51'").count()
+    assert [tuple(r) for r in res.skipped.collect()] == [(B2, "unreadable creation time")]
+    with pytest.raises(M.MergeViolation) as e:
+        M.merge_batch(spark, target, staged, POSTS, B2, NOW)
+    assert e.value.count == 1

@@ -27,11 +27,19 @@ def parse_created_at(c: Column | str) -> Column:
     space between date and time; fraction and zone suffix are ignored.  Null
     stays null; any other text raises (ANSI mode), failing the job.
     """
+    return F.to_timestamp_ntz(_spaced(c), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def _spaced(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     head = F.substring(c, 1, 19)
-    fixed = F.when(F.substring(head, 11, 1) == F.lit("T"),
-                   F.overlay(head, F.lit(" "), F.lit(11), F.lit(1))).otherwise(head)
-    return F.to_timestamp_ntz(fixed, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.when(F.substring(head, 11, 1) == F.lit("T"),
+                  F.overlay(head, F.lit(" "), F.lit(11), F.lit(1))).otherwise(head)
+
+
+def readable_time(c: Column | str) -> Column:
+    """Whether :func:`parse_created_at` can read a text (null -> false)."""
+    return F.try_to_timestamp(_spaced(c), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
 
 
 def utc_ntz(c: Column | str) -> Column:
@@ -42,9 +50,10 @@ def utc_ntz(c: Column | str) -> Column:
 
 
 def is_batch_id(c: Column | str) -> Column:
-    """Whether a value has the batch id form yyyyMMdd'T'HHmmss (null -> false)."""
+    """Whether a value is a real time in the batch id form yyyyMMdd'T'HHmmss (null -> false)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(BATCH_ID_PATTERN), F.lit(False))
+    real = F.try_to_timestamp(F.when(c.rlike(rf"\A{BATCH_ID_PATTERN}\z"), c), F.lit("yyyyMMdd'T'HHmmss"))
+    return real.isNotNull()
 
 
 def batch_id_of(ts: Column | str) -> Column:

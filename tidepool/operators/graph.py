@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from tidepool.operators.components import components
 from tidepool.session import checkpoint_root
 
 
@@ -35,46 +36,16 @@ def _key(c: str) -> F.Column:
     return F.struct(F.col(c).cast("decimal(38,0)").alias("n"), F.col(c).alias("s"))
 
 
-def connected_components(posts: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """user_id, component_id (least id in the component, numerically), component_size.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    least label among itself and its neighbours, then the label of its label.
-    Converges in a number of rounds that grows with the log of the diameter
-    in practice; stops when no label changes.
-    """
-    spark = posts.sparkSession
-    checkpoint_root(spark)
-    pairs = reply_pairs(posts).select("src", "dst")
-    # Edges are hash-partitioned once by the vertex they are joined on and
-    # kept; every round then shuffles only the (smaller) vertex table.
-    edges = (pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .unionByName(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .distinct().repartition(_partitions(spark), "a").persist(StorageLevel.MEMORY_AND_DISK))
-    labels = edges.select(F.col("a").alias("v")).distinct().select("v", _key("v").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        nbr = (edges.join(labels.withColumnRenamed("v", "a"), "a")
-               .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("nl")))
-        step = labels.join(nbr, "v").select("v", F.least("label", "nl").alias("label"))
-        # Pointer jumping: adopt the label of the vertex named by the label.
-        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step["label"]["s"] == hop["_lv"], "left")
-                  .select("v", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = labels.join(sizes, "label").select(F.col("v").alias("user_id"),
-                                             F.col("label")["s"].alias("component_id"), "component_size")
-    return out
+def connected_components(posts: DataFrame) -> DataFrame:
+    """user_id, component_id (least id in the component, numerically), component_size."""
+    edges = reply_pairs(posts).select(_key("src").alias("a"), _key("dst").alias("b"))
+    labels = components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("vertex")["s"].alias("user_id"), F.col("component")["s"].alias("component_id"), "component_size")
 
 
-def pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """user_id, rank: the random-surfer rank of the weighted directed reply graph.
 
     Rank of a vertex without out-edges is spread evenly over all vertices.
@@ -97,7 +68,7 @@ def pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return spark.createDataFrame([], "user_id string, rank double")
     ranks = verts.select("v", "dangling", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         contrib = (edges.join(ranks.select(F.col("v").alias("src"), "r"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         new = (ranks.join(contrib, "v", "left")
@@ -111,4 +82,6 @@ def pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks, dangling = nxt, stats["dm"]
         if stats["delta"] < tol:
             break
+    edges.unpersist()
+    verts.unpersist()
     return ranks.select(F.col("v").alias("user_id"), F.col("r").alias("rank"))

@@ -9,17 +9,16 @@ Rules (shared by posts and users):
   tie-break order; it replaces every column of the target row, nulls
   included, and gets ``updated_at = now``.  A replay of the same batch
   replaces too.  Nothing is ever deleted.
-* A null id, or a value longer than its declared limit after cutting
-  trailing spaces, fails the merge before anything is written.  Values whose
+* A null id, an unreadable creation time, or a value longer than its declared
+  limit after cutting trailing spaces, fails the merge before anything is
+  written.  Values whose
   excess is only trailing spaces are cut to the limit, as a ``VARCHAR(n)``
   column stores them.
 
 All of this is expressed as one ordering: union target and staged rows and keep
 the first row per id by (version descending, nulls last; staged before target;
-tie-break).  Whenever the staged ids are few enough (counted against a bound
-before anything is broadcast), they are broadcast: the large target is then
-filtered map-side, only its rows for those ids are ranked, and the rest pass
-through without a shuffle.  Beyond the bound the joins shuffle on the id.
+tie-break).  Joins carry no hints: adaptive execution broadcasts a side only
+when its measured size allows.
 """
 
 from __future__ import annotations
@@ -29,25 +28,20 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from tidepool.functions.timefn import is_batch_id, ntz_literal, parse_created_at
+from tidepool.functions.timefn import is_batch_id, ntz_literal, parse_created_at, readable_time
 from tidepool.operators.dedup import order_by, top1_per_key
 from tidepool.schemas import Entity
-
-# Largest number of keys broadcast to executors in a merge; beyond it the
-# join is shuffled on the key instead (AQE then handles skew).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from tidepool.session import write_and_read
 
 
 class MergeViolation(RuntimeError):
-    """A merge would write a null id or a value longer than its limit."""
+    """A merge would write a null id, a value longer than its limit or an unreadable creation time."""
 
-    def __init__(self, entity: str, problems: list[dict]):
-        self.problems = problems
-        preview = "; ".join(f"{p['problem']} id={p['id']} col={p['col']} length={p['length']}"
-                            for p in problems[:5])
-        super().__init__(f"{entity} merge rejected: {preview}")
+    def __init__(self, entity: str, count: int, examples: list[dict]):
+        self.count, self.examples = count, examples
+        shown = "; ".join(f"{p['problem']} id={p['id']} col={p['col']} length={p['length']}" for p in examples)
+        super().__init__(f"{entity} merge rejected, {count} problems, such as: {shown}")
 
 
 def staged_batch(staged: DataFrame, entity: Entity, batch_id: str) -> DataFrame:
@@ -74,11 +68,6 @@ def drop_stale(staged_b: DataFrame, target: DataFrame, entity: Entity, batch_id:
     return staged_b.join(newer, staged_b[entity.key] == newer["_tid"], "left_anti")
 
 
-def within_bound(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _trimmed_len(c: Column) -> Column:
     return F.char_length(F.rtrim(c))
 
@@ -91,6 +80,11 @@ def length_violation(entity: Entity) -> Column:
     return cond
 
 
+def unreadable_time() -> Column:
+    """True when ``created_at`` is text that is not a creation time."""
+    return F.col("created_at").isNotNull() & ~readable_time("created_at")
+
+
 def violations(rows: DataFrame, entity: Entity) -> DataFrame:
     """One row per problem among rows about to be written: (problem, id, col, length)."""
     parts = [rows.where(F.col(entity.key).isNull())
@@ -101,6 +95,9 @@ def violations(rows: DataFrame, entity: Entity) -> DataFrame:
         parts.append(rows.where(n > limit).select(
             F.lit("too_long").alias("problem"), F.col(entity.key).alias("id"),
             F.lit(name).alias("col"), n.cast("bigint").alias("length")))
+    parts.append(rows.where(unreadable_time()).select(
+        F.lit("bad_time").alias("problem"), F.col(entity.key).alias("id"), F.lit("created_at").alias("col"),
+        F.char_length("created_at").cast("bigint").alias("length")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -126,21 +123,9 @@ def to_curated(winners: DataFrame, entity: Entity, now: datetime) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in entity.curated.fields])
 
 
-def batch_winners(rows: DataFrame, target: DataFrame, entity: Entity, batch_id: str,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The staged rows of ``batch_id`` (``rows``) a merge writes: not stale, best per id.
-
-    When the batch's ids are few enough (counted), the target's newer
-    versions are first cut down to those ids through a broadcast semi join,
-    so the stale check never shuffles the large target.
-    """
-    newer = target.where(F.col(entity.version) > F.lit(batch_id))
-    ids = rows.select(F.col(entity.key).alias("_sid")).distinct()
-    if within_bound(ids, max_broadcast_rows):
-        newer = newer.join(F.broadcast(ids), newer[entity.key] == F.col("_sid"), "left_semi")
-    newer = newer.select(F.col(entity.key).alias("_tid"))
-    fresh = rows.join(newer, rows[entity.key] == newer["_tid"], "left_anti")
-    return top1_per_key(fresh, [entity.key], order_by(entity.tie_break))
+def batch_winners(rows: DataFrame, target: DataFrame, entity: Entity, batch_id: str) -> DataFrame:
+    """The staged rows of ``batch_id`` (``rows``) a merge writes: not stale, best per id."""
+    return top1_per_key(drop_stale(rows, target, entity, batch_id), [entity.key], order_by(entity.tie_break))
 
 
 @dataclass
@@ -150,32 +135,25 @@ class MergeResult:
 
 
 def merge_batch(spark: SparkSession, target: DataFrame, staged: DataFrame, entity: Entity,
-                batch_id: str, now: datetime, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                check: bool = True) -> MergeResult:
+                batch_id: str, now: datetime, check: bool = True) -> MergeResult:
     """Merge one staged batch into ``target`` (a DataFrame of the curated schema).
 
     Raises :class:`MergeViolation` before producing the table when a written
-    row breaks a key or length rule.  The winners are persisted so the check,
-    the size probe and the final write read the batch only once.
+    row breaks a rule.  The winners are written to the shared work folder, so
+    the check and the merge read the batch only once.
     """
-    # The batch's rows feed the key-count probe, the stale check and the
-    # ranking: flatten them once.
-    rows = staged_batch(staged, entity, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = batch_winners(rows, target, entity, batch_id, max_broadcast_rows).persist()
-    written = winners.count()
-    rows.unpersist()
-    if check and written:
-        bad = violations(winners, entity).limit(50).collect()
-        if bad:
-            winners.unpersist()
-            raise MergeViolation(entity.name, [r.asDict() for r in bad])
+    rows = staged_batch(staged, entity, batch_id)
+    winners, _ = write_and_read(batch_winners(rows, target, entity, batch_id), f"winners_{entity.name}")
+    if check:
+        bad = violations(winners, entity)
+        count = bad.count()
+        if count:
+            raise MergeViolation(entity.name, count, [r.asDict() for r in bad.limit(5).collect()])
     new_rows = to_curated(winners, entity, now)
     keys = winners.select(F.col(entity.key).alias("_wid"))
-    if written <= max_broadcast_rows:
-        keys = F.broadcast(keys)
     kept = target.join(keys, target[entity.key] == keys["_wid"], "left_anti")
     table = kept.select(*entity.curated_columns).unionByName(new_rows)
-    return MergeResult(table=table, written=written)
+    return MergeResult(table=table, written=winners.count())
 
 
 def upsert(target: DataFrame, source: DataFrame, entity: Entity, now: datetime) -> DataFrame:
@@ -204,24 +182,25 @@ def failing_batches(valid: DataFrame, target: DataFrame, entity: Entity) -> Data
     """Batches whose own merge would fail, with the reason: (batch_id, reason).
 
     A batch fails when it stages a null id, or when the row it would write for
-    some id is too long.  A staged row is written unless the target already
+    some id is too long or has an unreadable time.  A staged row is written unless the target already
     holds a newer version; earlier batches never hold a newer one, so only the
-    starting target matters.  Only (batch, id) groups containing a too-long
+    starting target matters.  Only (batch, id) groups containing such a
     row are ranked, so the common, clean case costs a filter, not a window.
     """
     key, ver = entity.key, entity.version
     null_ids = (valid.where(F.col(key).isNull())
                 .select(F.col(ver).alias("batch_id"), F.lit("null id").alias("reason")))
-    suspects = (valid.where(F.col(key).isNotNull() & length_violation(entity))
-                .select(key, ver).distinct())
+    broken = length_violation(entity) | unreadable_time()
+    suspects = valid.where(F.col(key).isNotNull() & broken).select(key, ver).distinct()
     groups = valid.join(suspects, [key, ver], "left_semi")
-    best = top1_per_key(groups, [key, ver], order_by(entity.tie_break)).where(length_violation(entity))
+    best = top1_per_key(groups, [key, ver], order_by(entity.tie_break)).where(broken)
     tver = target.select(F.col(key).alias("_tid"), F.col(ver).alias("_tver"))
     written = best.join(tver, best[key] == tver["_tid"], "left").where(
         F.col("_tver").isNull() | (F.col("_tver") <= F.col(ver)))
-    too_long = written.select(F.col(ver).alias("batch_id"),
-                              F.lit("value longer than its limit").alias("reason"))
-    return (null_ids.unionByName(too_long).groupBy("batch_id")
+    reasons = F.array(F.when(length_violation(entity), "value longer than its limit"),
+                      F.when(unreadable_time(), "unreadable creation time"))
+    written = written.select(F.col(ver).alias("batch_id"), F.explode(F.array_compact(reasons)).alias("reason"))
+    return (null_ids.unionByName(written).groupBy("batch_id")
             .agg(F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("reason")))
 
 
@@ -254,32 +233,17 @@ def _rank_newest(target: DataFrame, staged: DataFrame, entity: Entity, now: date
     return best.select(*[F.col(f.name).cast(f.dataType) for f in entity.curated.fields])
 
 
-def newest_wins(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def newest_wins(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime) -> DataFrame:
     """Union target and staged rows and keep, per id, the newest version.
 
     Order: version descending (nulls last), staged before target at equal
     version, then the entity's tie-break.  Staged winners are converted to the
-    curated form; target winners pass through unchanged.
-
-    When the staged rows touch at most ``max_broadcast_rows`` ids (counted),
-    those ids are broadcast: target rows of other ids pass through map-side
-    and only the touched ones are shuffled and ranked.  Otherwise target and
-    staged rows are ranked together in one shuffle by id.
+    curated form; target winners pass through unchanged.  One shuffle by id.
     """
-    key = entity.key
-    ids = staged.select(F.col(key).alias("_sid")).distinct()
-    if within_bound(ids, max_broadcast_rows):
-        b = F.broadcast(ids)
-        touched = target.join(b, target[key] == b["_sid"], "left_semi")
-        untouched = target.join(b, target[key] == b["_sid"], "left_anti")
-        ranked = _rank_newest(touched, staged, entity, now)
-        return untouched.select(*entity.curated_columns).unionByName(ranked)
     return _rank_newest(target, staged, entity, now)
 
 
-def backfill(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime,
-             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> BackfillResult:
+def backfill(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime) -> BackfillResult:
     """Merge every valid staged batch at once, equal to merging them in ascending order.
 
     Batches whose own merge would fail are skipped (listed with the reason);
@@ -288,14 +252,6 @@ def backfill(target: DataFrame, staged: DataFrame, entity: Entity, now: datetime
     """
     valid = staged.where(is_batch_id(entity.version))
     invalid = staged.where(~is_batch_id(entity.version))
-    skipped = failing_batches(valid, target, entity).persist()
-    # One row per failing batch: bounded by the number of batches, not by data.
-    n_skipped = skipped.count()
-    kept = valid
-    if n_skipped:
-        bad = skipped.select(F.col("batch_id").alias(entity.version))
-        if n_skipped <= max_broadcast_rows:
-            bad = F.broadcast(bad)
-        kept = valid.join(bad, entity.version, "left_anti")
-    table = newest_wins(target, kept, entity, now, max_broadcast_rows)
-    return BackfillResult(table=table, skipped=skipped, invalid_rows=invalid)
+    skipped, _ = write_and_read(failing_batches(valid, target, entity), f"skipped_{entity.name}")
+    kept = valid.join(skipped.select(F.col("batch_id").alias(entity.version)), entity.version, "left_anti")
+    return BackfillResult(table=newest_wins(target, kept, entity, now), skipped=skipped, invalid_rows=invalid)

@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import hashtags
 
-# HLL register count 2^14: about 0.8% relative standard error.
-HLL_LG_K = 14
+# Relative standard error of distinct counts.
+DISTINCT_ERROR = 0.01
 # Quantile accuracy: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Frequent-items sketch size: count error at most about 3.5 / size of all uses.
 TOP_K_TRACKED = 10_000
 
 
-def approx_distinct_authors_daily(posts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_distinct_authors_daily(posts: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
     """Per day: exact post count and an HLL estimate of distinct authors."""
     d = posts.where(F.col("created_at").isNotNull()).select(F.to_date("created_at").alias("day"), "author_id")
     return d.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).cast("double").alias("est_authors"))
+        F.approx_count_distinct("author_id", error).cast("double").alias("est_authors"))
 
 
 def approx_like_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -154,7 +154,7 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     t = posts.select(F.array_sort(hashtags("text")).alias("tags")).where(F.size("tags") >= 2)
     pairs = F.flatten(F.transform(
         F.col("tags"),
-        lambda a, i: F.transform(F.slice(F.col("tags"), i + 2, F.lit(1_000_000)),
+        lambda a, i: F.transform(F.slice(F.col("tags"), i + 2, F.size("tags")),
                                  lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
     return (t.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
@@ -224,7 +224,7 @@ def author_bursts(posts: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> Dat
     p = p.withColumn("is_start", prev.isNull() | (F.col("created_at") - prev > gap))
     # Start of the burst each post belongs to: last start at or before it in
     # its hour, else the last start of an earlier hour of the same author.
-    wrun = wb.rowsBetween(Window.unboundedPreceding, 0)
+    wrun = wb.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("start_in_bucket",
                      F.max(F.when(F.col("is_start"), F.col("created_at"))).over(wrun))
     starts = p.groupBy("author_id", "bucket").agg(
@@ -269,14 +269,17 @@ def user_profile_summary(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 def daily_new_authors(posts: DataFrame) -> DataFrame:
     """Per day: distinct authors, those posting for the first time, and their share."""
-    d = _day(posts.select("author_id", "created_at")).where(F.col("author_id").isNotNull())
-    ad = d.select("author_id", "day").distinct()
+    d = _day(posts.select("author_id", "created_at"))
+    days = d.select("day").distinct()
+    ad = d.where(F.col("author_id").isNotNull()).select("author_id", "day").distinct()
     first = ad.groupBy("author_id").agg(F.min("day").alias("first_day"))
     j = ad.join(first, "author_id")
     out = j.groupBy("day").agg(F.count(F.lit(1)).alias("authors"),
                                F.count_if(F.col("day") == F.col("first_day")).alias("new_authors"))
+    # A day whose authors are all unknown still had posts.
+    out = days.join(out, "day", "left").fillna(0, ["authors", "new_authors"])
     return out.select("day", "authors", "new_authors",
-                      (F.col("new_authors") / F.col("authors")).alias("new_share"))
+                      F.try_divide("new_authors", "authors").alias("new_share"))
 
 
 def orphan_authors(posts: DataFrame, users: DataFrame) -> DataFrame:

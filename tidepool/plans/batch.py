@@ -32,7 +32,7 @@ class InvalidBatchId(ValueError):
 
 
 def require_batch_id(batch_id: str) -> str:
-    if not isinstance(batch_id, str) or not re.match(BATCH_ID_PATTERN, batch_id):
+    if not isinstance(batch_id, str) or not re.fullmatch(BATCH_ID_PATTERN, batch_id):
         raise InvalidBatchId(f"batch id must look like 20240102T070000, got {batch_id!r}")
     return batch_id
 

@@ -262,10 +262,11 @@ FROM curated_users u
 DAILY_NEW_AUTHORS = """
 WITH d AS (SELECT DISTINCT author_id, CAST(created_at AS DATE) AS day FROM curated_posts
            WHERE created_at IS NOT NULL AND author_id IS NOT NULL),
-f AS (SELECT author_id, min(day) AS first_day FROM d GROUP BY ALL)
-SELECT day, count(*) AS authors, count(*) FILTER (WHERE day = first_day) AS new_authors,
-       (count(*) FILTER (WHERE day = first_day)) / count(*) AS new_share
-FROM d JOIN f USING (author_id) GROUP BY day
+f AS (SELECT author_id, min(day) AS first_day FROM d GROUP BY ALL),
+days AS (SELECT DISTINCT CAST(created_at AS DATE) AS day FROM curated_posts WHERE created_at IS NOT NULL)
+SELECT day, count(author_id) AS authors, count(author_id) FILTER (WHERE day = first_day) AS new_authors,
+       (count(author_id) FILTER (WHERE day = first_day)) / nullif(count(author_id), 0) AS new_share
+FROM days LEFT JOIN (SELECT * FROM d JOIN f USING (author_id)) USING (day) GROUP BY day
 """
 
 ORPHAN_AUTHORS = """

@@ -22,7 +22,7 @@ from tidepool.plans import staged as S
 from tidepool.schemas import POSTS, USERS, Entity
 from tidepool.session import checkpoint_root, ensure_utc, new_work_dir
 from tidepool.sources import sinks
-from tidepool.sources.tables import read_table, spread_small_scan
+from tidepool.sources.tables import read_table
 
 
 def _now(now: datetime | None) -> datetime:
@@ -40,7 +40,7 @@ def _curated_users(spark, d):
 
 
 def _lines(spark, d):
-    return spread_small_scan(read_table(spark, d, "feed_pages"))
+    return read_table(spark, d, "feed_pages")
 
 
 def staged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +364,13 @@ def _newest_landed_batch(lines: DataFrame) -> str:
     return row["b"]
 
 
+def _report(spark: SparkSession, work_dir: str, batch_id: str, corrupt_lines: int, errors: dict[str, str]) -> None:
+    """Write what a run left out: its count of corrupt lines and why merges were rejected."""
+    row = (batch_id, corrupt_lines, errors.get("posts"), errors.get("users"))
+    spark.createDataFrame([row], "batch_id string, corrupt_lines long, posts_error string, users_error string") \
+        .coalesce(1).write.json(f"{work_dir}/reports/{batch_id}")
+
+
 def transform_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
                     work_dir: str | None = None) -> DataFrame:
     """Flatten one landed batch into silver posts and users folders; return its posts."""
@@ -371,7 +378,9 @@ def transform_batch(spark: SparkSession, tables_dir: str, batch_id: str | None =
     lines = _lines(spark, tables_dir)
     batch_id = batch_id or _newest_landed_batch(lines)
     work_dir = work_dir or new_work_dir(spark, "transform")
-    return flatten_batch(spark, lines, batch_id, silver_root=f"{work_dir}/silver").posts
+    res = flatten_batch(spark, lines, batch_id, silver_root=f"{work_dir}/silver")
+    _report(spark, work_dir, batch_id, res.corrupt_lines, {})
+    return res.posts
 
 
 def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
@@ -384,6 +393,7 @@ def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
     work_dir = work_dir or new_work_dir(spark, "run_batch")
     res = run_one(spark, lines, _curated_posts(spark, tables_dir), _curated_users(spark, tables_dir),
                   batch_id, _now(now), work_dir)
+    _report(spark, work_dir, batch_id, res.corrupt_lines, res.errors)
     return res.posts_table
 
 

@@ -192,46 +192,39 @@ def json_type(v: F.Column) -> F.Column:
             .when(t == "BOOLEAN", "boolean").when(t == "VOID", "null").otherwise(F.lower(t)))
 
 
-def bronze_field_inventory(lines: DataFrame, max_depth: int = 12) -> DataFrame:
+def _nesting(v: F.Column) -> F.Column:
+    """How many levels of objects and arrays a variant value holds."""
+    marks = F.regexp_extract_all(F.regexp_replace(F.schema_of_variant(v), "`[^`]*`", ""), F.lit("([<>])"), F.lit(1))
+    step = F.aggregate(marks, F.struct(F.lit(0).alias("at"), F.lit(0).alias("top")), lambda s, m: F.struct(
+        (s["at"] + F.when(m == "<", 1).otherwise(-1)).alias("at"),
+        F.greatest(s["top"], s["at"] + F.when(m == "<", 1).otherwise(-1)).alias("top")))
+    return step["top"]
+
+
+def bronze_field_inventory(lines: DataFrame) -> DataFrame:
     """Per batch and leaf field path: how often it holds a value and its JSON types.
 
     Paths join object keys with dots; array steps add nothing.  The parsed
-    pages are walked level by level: objects become (key, value) rows, arrays
-    of objects become their elements, everything else is a leaf (an array
-    without objects counts as one leaf).  Each level is a plan of its own
-    over the previous one, with no driver round trips; the depth is bounded by
-    the page structure, not by the data size.
+    pages are opened level by level, as deep as the deepest one goes: objects
+    become (key, value) rows, arrays of objects their elements, and everything
+    else is a leaf that passes through (an array without objects counts as one
+    leaf).  All levels are one narrow pass over the pages.
     """
-    from tidepool.session import checkpoint_root
-    checkpoint_root(lines.sparkSession)
     p = with_page(lines.select("exported_date", "body"), keep_variant=True).where(F.col("ok"))
-    frontier = p.select("exported_date", F.lit("").alias("path"), F.col("_v").alias("v"))
-    leaves = []
-    for _ in range(max_depth):
-        # Each level is used three times below; a reliable checkpoint cuts the
-        # lineage so the plan stays linear in depth and survives lost executors.
-        frontier = frontier.checkpoint()
-        if frontier.isEmpty():
-            break
-        typed = frontier.withColumn("t", json_type(F.col("v"))).withColumn(
-            "obj_array", F.schema_of_variant(F.col("v")).startswith("ARRAY<OBJECT"))
-        leaves.append(typed.where((F.col("t") != "object") & ~F.col("obj_array"))
-                      .select("exported_date", "path", "t"))
-        members = typed.where(F.col("t") == "object").select(
-            "exported_date", "path", F.explode(F.expr("cast(v as map<string, variant>)")).alias("k", "v"))
-        members = members.select(
-            "exported_date",
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
-            "v")
-        elements = typed.where(F.col("obj_array")).select(
-            "exported_date", "path", F.explode(F.expr("cast(v as array<variant>)")).alias("v"))
-        frontier = members.unionByName(elements)
-    found = leaves[0]
-    for leaf in leaves[1:]:
-        found = found.unionByName(leaf)
-    return found.where(F.col("path") != "").groupBy("exported_date", "path").agg(
+    depth = p.agg(F.max(_nesting(F.col("_v")))).first()[0] or 0
+    d = p.select("exported_date", F.lit("").alias("path"), F.col("_v").alias("v"))
+    for _ in range(depth):
+        shape = F.schema_of_variant("v")
+        members = F.transform(F.map_entries(F.expr("cast(v as map<string, variant>)")), lambda e: F.struct(
+            F.when(F.col("path") == "", e["key"]).otherwise(F.concat_ws(".", "path", e["key"])).alias("path"),
+            e["value"].alias("v")))
+        elements = F.transform(F.expr("cast(v as array<variant>)"), lambda x: F.struct(F.col("path").alias("path"), x.alias("v")))
+        d = d.select("exported_date", F.inline(
+            F.when(shape.startswith("OBJECT"), members).when(shape.startswith("ARRAY<OBJECT"), elements)
+            .otherwise(F.array(F.struct("path", "v")))))
+    return d.where(F.col("path") != "").groupBy("exported_date", "path").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.array_sort(F.collect_set("t")).alias("json_types"))
+        F.array_sort(F.collect_set(json_type(F.col("v")))).alias("json_types"))
 
 
 # ---------------------------------------------------------------------------

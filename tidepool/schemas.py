@@ -183,4 +183,4 @@ USERS = Entity(
 ENTITIES = {"posts": POSTS, "users": USERS}
 
 # Batch ids are the logical run time written as yyyyMMdd'T'HHmmss.
-BATCH_ID_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+BATCH_ID_PATTERN = r"[0-9]{8}T[0-9]{6}"

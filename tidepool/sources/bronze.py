@@ -24,11 +24,16 @@ class CorruptLineError(RuntimeError):
 
 
 def readable(body: Column | str) -> Column:
-    """True when ``body`` (after outer white space) is exactly one JSON object."""
+    """True when ``body`` (after outer white space) is exactly one JSON object.
+
+    The parser stops after the first value of a text.  Wrapped in an array and
+    as a member, a body with anything after its first value no longer parses.
+    """
     body = F.col(body) if isinstance(body, str) else body
     trimmed = F.btrim(body, F.lit(JSON_BLANKS))
-    return F.coalesce(F.try_parse_json(body).isNotNull()
-                      & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    wrapped = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+               & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.coalesce(wrapped & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def with_page(lines: DataFrame, keep_variant: bool = False) -> DataFrame:
@@ -40,13 +45,12 @@ def with_page(lines: DataFrame, keep_variant: bool = False) -> DataFrame:
     fields back out of the variant.  ``keep_variant`` keeps the parsed
     variant as ``_v`` for jobs that walk arbitrary fields.
     """
-    v = F.try_parse_json(F.col("body"))
-    trimmed = F.btrim(F.col("body"), F.lit(JSON_BLANKS))
-    ok = F.coalesce(v.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-    out = lines.withColumn("ok", ok)
+    # A repeated key is valid JSON; its last value counts, as in from_json.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    out = lines.withColumn("ok", readable("body"))
     out = out.withColumn("page", F.when(F.col("ok"), F.from_json(F.col("body"), PAGE)))
     if keep_variant:
-        out = out.withColumn("_v", v)
+        out = out.withColumn("_v", F.try_parse_json("body"))
     return out
 
 

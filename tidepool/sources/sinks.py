@@ -81,7 +81,9 @@ def write_json_lines(spark: SparkSession, bodies: DataFrame, target: str, files:
 
 def write_csv(spark: SparkSession, df: DataFrame, target: str, files: int | None = None) -> str:
     """Replace ``target`` with CSV files with a header, readable back losslessly."""
-    return replace_folder(spark, df, target, fmt="csv", files=files, options=CSV_OPTIONS)
+    # A text that looks like the null mark gets one more backslash.
+    marked = {c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c, t in df.dtypes if t == "string"}
+    return replace_folder(spark, df.withColumns(marked), target, fmt="csv", files=files, options=CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -89,7 +91,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\\\+N$"), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c))
+                           for c, t in df.dtypes if t == "string"})
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],

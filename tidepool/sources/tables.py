@@ -73,15 +73,3 @@ def read_latest(spark: SparkSession, table_root: str, schema: T.StructType) -> D
         return None
     return spark.read.schema(schema).parquet(v[2])
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores over all cores (round robin).
-
-    A landed table held in a few large row groups is read by a few tasks,
-    which leaves most cores idle during JSON parsing.  At lake scale the scan
-    already has many more partitions than cores, and nothing changes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
