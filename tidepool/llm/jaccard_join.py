@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.similar_sets import keep_wanted, similar_classes
+from tidepool.llm.similar_sets import keep_wanted, parity_bits, similar_classes
 from tidepool.session import write_and_read
 
 WORDS = 5
@@ -76,16 +76,16 @@ def _prefixes(frequent):
             rows = []
             for text in batch.column(1).to_pylist():
                 s = shingles(text)
-                n, key = len(s), xxhash.xxh3_128_digest(s.tobytes())
+                n, key, bits = len(s), xxhash.xxh3_128_digest(s.tobytes()), parity_bits(s)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
                     s = s[np.lexsort((s, np.where(tokens[at] == s, ranks[at], 0)))]
                 # Of two similar sets, one shares at least this share of the other.
                 needed = -(-PERCENT * n // 100)
-                rows.append((n, key, s[:n - needed + 1 if n else 0].view(np.int64)))
+                rows.append((n, key, s[:n - needed + 1 if n else 0].view(np.int64), bits))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
-                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["doc_id", "n", "key", "first"])
+                 *[pa.array([r[c] for r in rows], pa.list_(pa.int64())) for c in (2, 3)]], ["doc_id", "n", "key", "first", "bits"])
     return run
 
 
@@ -116,6 +116,11 @@ def _may_match(x: str, y: str) -> F.Column:
             & ((100 + PERCENT) * most >= PERCENT * (nx + ny)))
 
 
+def _max_differing(x: str, y: str) -> F.Column:
+    """Shingles that only one of two similar sets can have, at most."""
+    return F.expr(f"(100 - {PERCENT}) * ({x}.size + {y}.size) / (100 + {PERCENT})")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id: the least doc_id reachable by links, itself included.
 
@@ -130,11 +135,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     tokens = found["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(tokens)
     frequent = spark.sparkContext.broadcast((tokens[order], found["n"].to_numpy(dtype=np.int64)[order]))
-    sets, _ = write_and_read(d.mapInArrow(_prefixes(frequent), "doc_id long, n long, key binary, first array<long>"), "sets")
+    sets, _ = write_and_read(d.mapInArrow(_prefixes(frequent), "doc_id long, n long, key binary, first array<long>, bits array<long>"), "sets")
     # Equal sets have the same first shingles; any one of them can stand for all.
     own = sets.where(F.col("n") > 0).groupBy("key").agg(F.min("doc_id").alias("id"))
-    lists = (sets.join(own.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-             .select(F.col("doc_id").alias("id"), F.col("n").alias("size"), F.posexplode("first").alias("at", "token")))
+    once = sets.join(own.select("id", F.col("key").alias("k")), (F.col("doc_id") == F.col("id")) & (F.col("key") == F.col("k")), "left_semi")
+    lists = once.select(F.col("doc_id").alias("id"), F.col("n").alias("size"), F.posexplode("first").alias("at", "token"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -142,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         x, y = found.select(F.col("id").alias("a"), F.col("set").alias("x")), found.select(F.col("id").alias("b"), F.col("set").alias("y"))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct()
 
-    classes = similar_classes(lists, _may_match, verify)
+    classes = similar_classes(lists, _may_match, verify, once.select(F.col("doc_id").alias("id"), "bits").distinct(), _max_differing)
     ids = own.join(classes, F.col("id") == F.col("vertex"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "key").join(ids, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

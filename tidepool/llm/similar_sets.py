@@ -11,7 +11,9 @@ no similar pair that shares a list is lost.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tidepool.operators.components import components
 from tidepool.session import write_and_read
 
 FILTER_SLOTS = 1 << 20
+PARITY_BITS = 256
 
 
 def keep_wanted(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
@@ -33,8 +36,24 @@ def keep_wanted(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
 
 
+def parity_bits(values: np.ndarray) -> np.ndarray:
+    """Folds a set of hashes to ``PARITY_BITS`` bits, each telling whether an odd number of them fell on it.
+
+    Two sets' bits differ in no more places than the sets have elements that
+    the other lacks, so many differing bits prove that sets are not similar.
+    """
+    odd = np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many places two results of ``parity_bits`` differ."""
+    return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)])
+
+
 def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
-                    verify: Callable[[DataFrame], DataFrame], every_pair: bool = True) -> DataFrame:
+                    verify: Callable[[DataFrame], DataFrame], bits: DataFrame | None = None,
+                    max_differing: Callable[[str, str], Column] | None = None) -> DataFrame:
     """``vertex``, ``component`` for every set similar to some other one.
 
     ``lists`` has ``token`` (the list), ``id`` and ``size`` of each member, and
@@ -43,10 +62,12 @@ def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
     ``size``, so it should place similar ones side by side.  ``verify`` returns
     those of the pairs ``a``, ``b`` (a < b) that are similar.
 
-    With ``every_pair``, all pairs across a list's classes are compared in the
-    end.  Without it, only neighbouring classes are, again and again until
-    nothing new turns up: always linear work, for lists that are themselves
-    only likely to hold similar sets.
+    With ``bits`` (``id`` and the ``parity_bits`` of its set), all pairs across a
+    list's classes are compared in the end, but for those whose bits differ in
+    more than ``max_differing`` places, given the aliases of two members.
+    Without it, only neighbouring classes are, again and again until nothing
+    new turns up: always linear work, for lists that are themselves only likely
+    to hold similar sets.
     """
     info = F.struct(*[c for c in lists.columns if c != "token"])
     w = Window.partitionBy("token").orderBy("size", "id")
@@ -65,15 +86,18 @@ def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
     links, _ = write_and_read(verify(tried), "links")
     classes = components(links)
     while True:
-        if every_pair:
+        if bits is not None:
             known = with_class(classes)
             mixed = known.groupBy("token", "class").count().groupBy("token").agg(
                 F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
-            known = known.join(mixed.where(F.col("classes") > 1), "token")
+            known = (known.join(mixed.where(F.col("classes") > 1), "token")
+                     .join(bits.select(F.col("id").alias("of"), "bits"), F.col("x.id") == F.col("of"))
+                     .withColumn("x", F.col("x").withField("bits", F.col("bits"))))
             others = known.where(F.col("class") != F.col("largest")).select(
                 F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
             rest = known.select("token", "x", "class").join(
-                others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y"))
+                others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y")
+                & (differing_bits(F.col("x.bits"), F.col("y.bits")) <= max_differing("x", "y")))
         else:
             firsts = with_class(classes).groupBy("token", "class").agg(F.min(F.struct("x.size", "x.id", "x")).alias("f"))
             in_line = Window.partitionBy("token").orderBy("f.size", "f.id")
@@ -85,6 +109,6 @@ def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
             return classes
         links = links.unionByName(late)
         classes = components(links)
-        if every_pair:
+        if bits is not None:
             return classes
         tried = tried.unionByName(new)
