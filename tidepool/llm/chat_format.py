@@ -9,16 +9,22 @@ rewritten history; its turn is flagged, since no span can then be trusted.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|nl|>"
 
 TURN_COLUMNS = ("conv_id long, turn_no long, role string, piece string, start long, "
                 "loss_start long, loss_end long, rewrites_history boolean")
+DIGEST_COLUMNS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+ROWS_PER_BATCH = 1000
 
 
 def escape(text: str) -> str:
@@ -66,6 +72,24 @@ def turn_spans(messages: list[tuple[str, str]], render: Callable) -> Iterator[tu
         before = after
 
 
+def map_conversations(d: DataFrame, order: list[str], rows: Callable[[Iterable], Iterator[tuple]], columns: str) -> DataFrame:
+    """What ``rows`` makes of (conv_id, its rows by ``order``) pairs.
+
+    Many short conversations pass through one call, which costs far less than
+    a call for each.
+    """
+    names, kinds = zip(*(c.split() for c in columns.split(", ")))
+    types = [{"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}[k] for k in kinds]
+
+    def run(batches):
+        every = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        out = rows((conv_id, list(found)) for conv_id, found in groupby(every, itemgetter(0)))
+        while some := list(islice(out, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], list(names))
+
+    return d.repartition("conv_id").sortWithinPartitions("conv_id", *order).mapInArrow(run, columns)
+
+
 def format_conversations(turns: DataFrame, render: Callable = marked_turns) -> DataFrame:
     """One row per turn: its piece of the formatted conversation and where it lies.
 
@@ -80,14 +104,14 @@ def format_conversations(turns: DataFrame, render: Callable = marked_turns) -> D
     one conversation; other columns are ignored.  A conversation is held in one
     task while it is rendered, as any template needs all earlier turns.
     """
-    def run(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.fillna({"role": "", "text": ""}).sort_values(["turn", "role", "text"], na_position="first")
-        messages = list(zip(rows["role"], rows["text"], strict=True))
-        out = [(key[0], i, role, *span) for i, ((role, _), span) in enumerate(zip(messages, turn_spans(messages, render)))]
-        names = [c.split()[0] for c in TURN_COLUMNS.split(", ")]
-        return pd.DataFrame(out, columns=names).astype({"conv_id": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
+    def rows(conversations):
+        for conv_id, turns_of in conversations:
+            messages = [(role, text) for _, _, role, text in turns_of]
+            for i, span in enumerate(turn_spans(messages, render)):
+                yield conv_id, i, messages[i][0], *span
 
-    return turns.select("conv_id", "turn", "role", "text").groupBy("conv_id").applyInPandas(run, TURN_COLUMNS)
+    d = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    return map_conversations(d, ["turn", "role", "text"], rows, TURN_COLUMNS)
 
 
 def conversation_digests(pieces: DataFrame) -> DataFrame:
@@ -96,20 +120,15 @@ def conversation_digests(pieces: DataFrame) -> DataFrame:
     n_turns; turns_sha256 over role, newline, text, newline of each turn;
     loss_chars and loss_sha256 over all text learnt from; formatted_chars.
     """
-    import hashlib
-
-    def run(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("turn_no")
-        full = "".join(rows["piece"])
-        turns = [read_turn(full[a:a + len(p)]) for a, p in zip(rows["start"], rows["piece"])]
-        learnt = rows.dropna(subset=["loss_start"])
-        loss = "".join(unescape(full[int(a):int(b)]) for a, b in zip(learnt["loss_start"], learnt["loss_end"]))
-
-        def sha(text: str) -> str:
-            return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
-        return pd.DataFrame([(key[0], len(rows), sha("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), sha(loss),
-                              len(full))], columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
-                                                    "formatted_chars"]).astype({"conv_id": "Int64"})
-
-    return pieces.groupBy("conv_id").applyInPandas(
-        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def sha(text: str) -> str:
+        return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+    def rows(conversations):
+        for conv_id, pieces_of in conversations:
+            full = "".join(p[2] for p in pieces_of)
+            turns = "".join("%s\n%s\n" % read_turn(full[start:start + len(piece)]) for _, _, piece, start, _, _ in pieces_of)
+            loss = "".join(unescape(full[a:b]) for *_, a, b in pieces_of if a is not None)
+            yield conv_id, len(pieces_of), sha(turns), len(loss), sha(loss), len(full)
+
+    return map_conversations(pieces.select("conv_id", "turn_no", "piece", "start", "loss_start", "loss_end"), ["turn_no"],
+                             rows, DIGEST_COLUMNS)
