@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import (chat_format, jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, simhash,
                           token_store, url_rules)
+from tidepool.llm.similar_sets import parity_bits
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -82,6 +83,33 @@ def test_jaccard_classes(docs, none):
     assert jaccard_join.near_duplicate_classes(none).count() == 0
 
 
+def test_jaccard_finds_every_link_among_many_variants(spark):
+    """Variants of one text, near enough to some others but not to all, so that most pairs are compared last."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(120):
+        w = numbered(100).split()
+        for at in rng.choice(100, rng.integers(1, 4), replace=False):
+            w[at] = f"other{rng.integers(1000)}"
+        texts.append(w)
+    sets = [{tuple(w[i:i + 5]) for i in range(96)} for w in texts]
+    least = list(range(len(texts)))
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in texts:
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    got = jaccard_join.near_duplicate_classes(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least)) and len(set(least)) > 1
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(6)
+    for n in (0, 1, 50, 2000):
+        a, b = (np.unique(rng.integers(0, 3000, n).astype(np.uint64)) for _ in range(2))
+        differing = sum(int(x).bit_count() for x in (parity_bits(a) ^ parity_bits(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+
+
 def test_token_store_round_trip(spark, docs, none, work_dir):
     token_store.write_token_store(docs, f"{work_dir}/store", BYTE_BPE)
     got = sorted((tuple(r) for r in token_store.read_token_store(spark, f"{work_dir}/store").collect()), key=lambda r: r[1])

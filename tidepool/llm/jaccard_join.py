@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.similar_sets import keep_wanted, parity_bits, similar_classes
+from tidepool.llm.similar_sets import keep_wanted, parity_bits, shared_lists, similar_classes
 from tidepool.session import write_and_read
 
 WORDS = 5
@@ -147,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         x, y = found.select(F.col("id").alias("a"), F.col("set").alias("x")), found.select(F.col("id").alias("b"), F.col("set").alias("y"))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct()
 
-    classes = similar_classes(lists, _may_match, verify, once.select(F.col("doc_id").alias("id"), "bits").distinct(), _max_differing)
+    classes = similar_classes(shared_lists(lists), _may_match, verify, once.select(F.col("doc_id").alias("id"), "bits").distinct(), _max_differing)
     ids = own.join(classes, F.col("id") == F.col("vertex"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "key").join(ids, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -51,16 +51,27 @@ def differing_bits(a: Column, b: Column) -> Column:
     return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)])
 
 
-def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
+def shared_lists(lists: DataFrame) -> DataFrame:
+    """``token``, a member ``x`` and the one before it, ``y``, for all lists with more than one member.
+
+    ``lists`` has ``token`` (the list), ``id`` and ``size`` of each member, and
+    any other columns that tell members apart.  Members are lined up by
+    ``size``, so it should place similar ones side by side.
+    """
+    info = F.struct(*[c for c in lists.columns if c != "token"])
+    w = Window.partitionBy("token").orderBy("size", "id")
+    near = lists.select("token", info.alias("x"), F.lag(info).over(w).alias("y"), F.lead("id").over(w).alias("next"))
+    return write_and_read(near.where(F.col("y").isNotNull() | F.col("next").isNotNull()).drop("next"), "lists")[0]
+
+
+def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
                     verify: Callable[[DataFrame], DataFrame], bits: DataFrame | None = None,
                     max_differing: Callable[[str, str], Column] | None = None) -> DataFrame:
     """``vertex``, ``component`` for every set similar to some other one.
 
-    ``lists`` has ``token`` (the list), ``id`` and ``size`` of each member, and
-    any columns that ``may_match`` uses: given the aliases of two members, the
-    cheap condition that every similar pair meets.  Members are lined up by
-    ``size``, so it should place similar ones side by side.  ``verify`` returns
-    those of the pairs ``a``, ``b`` (a < b) that are similar.
+    ``shared`` comes from ``shared_lists``.  ``may_match`` gives, for the aliases
+    of two members, the cheap condition that every similar pair meets.
+    ``verify`` returns those of the pairs ``a``, ``b`` (a < b) that are similar.
 
     With ``bits`` (``id`` and the ``parity_bits`` of its set), all pairs across a
     list's classes are compared in the end, but for those whose bits differ in
@@ -69,11 +80,6 @@ def similar_classes(lists: DataFrame, may_match: Callable[[str, str], Column],
     new turns up: always linear work, for lists that are themselves only likely
     to hold similar sets.
     """
-    info = F.struct(*[c for c in lists.columns if c != "token"])
-    w = Window.partitionBy("token").orderBy("size", "id")
-    near = lists.select("token", info.alias("x"), F.lag(info).over(w).alias("y"), F.lead("id").over(w).alias("next"))
-    shared, _ = write_and_read(near.where(F.col("y").isNotNull() | F.col("next").isNotNull()).drop("next"), "lists")
-
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
