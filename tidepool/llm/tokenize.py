@@ -10,13 +10,70 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 MAX_CACHED_WORDS = 1_500_000
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Letters, digits, single line breaks, and marks other than those of contractions and control strings.
+PLAIN = re.compile(rf"(?!.*\n\n)[{LETTERS}\n!-&(-;=-@\[-`{{-~]+", re.DOTALL)
+#: A plain word is also cut where letters begin or end, and around line breaks.
+PARTS = re.compile(rf"[{LETTERS}]+|\n|[^{LETTERS}\n]+")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class KnownWords(dict):
+    """Ids of words that follow a single space; a new word is encoded when it is first asked for.
+
+    Runs of letters go straight to the tokenizer's merges, which takes a third
+    of the time of a full call.  A word at whose edge the cut is not safe
+    raises ``KeyError``.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.inner: dict[str, bytes] = {}
+        # How the tokenizer spells each letter, and a space before one, for its merges.
+        self.spelling = {c: self._spelled(chr(c)) for c in range(256) if re.match(f"[{LETTERS}]", chr(c))}
+        self.space = self._spelled(" a").removesuffix(self._spelled("a"))
+
+    def _spelled(self, text: str) -> str:
+        t = self.tokenizer
+        return t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(text) if t.normalizer else text)[0][0]
+
+    def _letters(self, part: str, before: str) -> bytes:
+        return _packed([t.id for t in self.merge(before + part.translate(self.spelling))])
+
+    def _full(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _inner(self, part: str) -> bytes:
+        """Ids of a part that follows another one without a space."""
+        ids = self.inner.get(part)
+        if ids is None:
+            ids = self.inner[part] = self._letters(part, "") if part[0].isalpha() else self._full(part)
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise KeyError(word)
+        if not PLAIN.fullmatch(word):
+            ids = self._full(" " + word)
+        else:
+            first, *rest = PARTS.findall(word)
+            if rest:
+                ids = self[first] + b"".join(map(self._inner, rest))
+            else:
+                ids = self._letters(word, self.space) if word[0].isalpha() else self._full(" " + word)
+        self[word] = ids
+        return ids
+
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file; ids come as little-endian unsigned 32-bit integers."""
@@ -25,45 +82,27 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords(self.tokenizer)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Add words that follow a single space to the cache.
-
-        A comma or full stop after a letter is a token of its own, so such a
-        word is its stem plus the mark.
-        """
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        # Words at whose edge the cut is not safe are left out, and their texts encoded the slower way.
-        words = {w for w in words - self.known.keys() if w and not w[0].isspace() and not w[-1].isspace()}
-        marked = {w for w in words if w[-1] in ",." and w[-2:-1].isalpha()}
-        stems = list(({w[:-1] for w in marked} | words - marked) - self.known.keys())
-        self.known.update(zip(stems, self._encode([" " + w for w in stems]), strict=True))
-        if marked:
-            marks = dict(zip(",.", self._encode([",", "."]), strict=True))
-            for w in marked:
-                self.known[w] = self.known[w[:-1]] + marks[w[-1]]
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _one(self, text: str) -> bytes:
+        first, *words = text.split(" ")
+        if words and (not first or first[-1].isspace()):
+            return b"".join(self._encode(SAFE_CUT.split(text)))
+        try:
+            rest = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return b"".join(self._encode(SAFE_CUT.split(text)))
+        return self._encode([first])[0] + rest
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        split = [(t or "").split(" ") for t in texts]
-        self._learn(set().union(*(s[1:] for s in split)) if split else set())
-        firsts = iter(self._encode([s[0] for s in split]))
-        out, get = [], self.known.__getitem__
-        for text, words in zip(texts, split, strict=True):
-            first = next(firsts)
-            try:
-                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
-                    raise KeyError
-                out.append(first + b"".join(map(get, words[1:])))
-            except KeyError:
-                out.append(b"".join(self._encode(SAFE_CUT.split(text))))
-        return out
+        if len(self.known) + len(self.known.inner) > MAX_CACHED_WORDS:
+            self.known.clear()
+            self.known.inner.clear()
+        return [self._one(t or "") for t in texts]
 
 
 @lru_cache(maxsize=2)
