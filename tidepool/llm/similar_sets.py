@@ -64,6 +64,19 @@ def shared_lists(lists: DataFrame) -> DataFrame:
     return write_and_read(near.where(F.col("y").isNotNull() | F.col("next").isNotNull()).drop("next"), "lists")[0]
 
 
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (vertex, component) after more ``links`` (a, b): whole classes are joined, not their members anew."""
+    ends = [classes.select(F.col("vertex").alias(v), F.col("component").alias(f"of_{v}")) for v in ("a", "b")]
+    between = links.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+        F.coalesce("of_a", "a").alias("u"), F.coalesce("of_b", "b").alias("v"))
+    moved = components(between).select(F.col("vertex").alias("from"), F.col("component").alias("to"))
+    old = (classes.join(moved, F.col("component") == F.col("from"), "left")
+           .select("vertex", F.coalesce("to", "component").alias("component")))
+    new = (moved.join(classes, F.col("from") == F.col("vertex"), "left_anti")
+           .select(F.col("from").alias("vertex"), F.col("to").alias("component")))
+    return write_and_read(old.unionByName(new), "classes")[0]
+
+
 def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
                     verify: Callable[[DataFrame], DataFrame], bits: DataFrame | None = None,
                     max_differing: Callable[[str, str], Column] | None = None) -> DataFrame:
@@ -89,8 +102,7 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
                 .select("token", "x", F.coalesce("component", F.col("x.id")).alias("class")))
 
     tried, _ = write_and_read(ordered(shared.where(F.col("y").isNotNull() & may_match("x", "y"))), "pairs")
-    links, _ = write_and_read(verify(tried), "links")
-    classes = components(links)
+    classes = components(write_and_read(verify(tried), "links")[0])
     while True:
         if bits is not None:
             known = with_class(classes)
@@ -113,8 +125,7 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
         late, _ = write_and_read(verify(new), "links")
         if not late.limit(1).count():
             return classes
-        links = links.unionByName(late)
-        classes = components(links)
+        classes = joined_classes(classes, late)
         if bits is not None:
             return classes
         tried = tried.unionByName(new)
