@@ -3,6 +3,8 @@
 import random
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from tidepool.functions.timefn import is_batch_id
 from tidepool.operators.components import components
 from tidepool.operators.sketches import approx_distinct_authors_daily
@@ -58,3 +60,16 @@ def test_csv_keeps_texts_that_look_like_null(spark, work_dir):
     rows = [("\\N", 1), ("\\\\N", 2), (None, 3), ("", 4), ("a\nN", 5)]
     table = spark.createDataFrame(rows, "t string, n long")
     assert sorted(map(tuple, export_csv(spark, table, f"{work_dir}/csv").collect()), key=lambda r: r[1]) == rows
+
+
+def test_first_reply_goes_to_the_latest_post_before_it(spark):
+    rows = [("1", "ann", None, "c", "2024-01-01 10:00:00"), ("2", "ann", None, "c", "2024-01-01 11:00:00"),
+            ("3", "ann", None, "c", "2024-01-01 11:00:00"), ("4", "bob", "ann", "c", "2024-01-01 10:00:30"),
+            ("5", "bob", "ann", "c", "2024-01-01 11:00:00"), ("6", "cat", "ann", "c", "2024-01-01 12:00:00"),
+            ("7", "ann", "ann", "c", "2024-01-01 13:00:00"), ("8", "cat", "ann", None, "2024-01-01 10:00:01"),
+            ("9", "cat", "bob", "c", "2024-01-01 09:00:00"), ("10", None, "ann", "c", None)]
+    posts = spark.createDataFrame(rows, "id string, author_id string, in_reply_to_user_id string, conversation_id string, at string")
+    posts = posts.withColumn("created_at", F.to_timestamp_ntz("at"))
+    found = {r[0]: tuple(r)[1:] for r in analytics.author_reply_latency(posts).collect()}
+    # Posts 1 and 3 are answered, after 30 and 0 seconds.
+    assert found == {"ann": (4, 2, 15.0, 15.0), "bob": (2, 0, None, None), "cat": (3, 0, None, None)}

@@ -114,6 +114,32 @@ def reply_edges(posts: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_created_at"))
 
 
+def author_reply_latency(posts: DataFrame) -> DataFrame:
+    """Per author: posts, how many were answered, and mean and median seconds to the first reply.
+
+    Posts don't name the one they reply to, so a reply answers the replied-to
+    user's latest post in its conversation up to then.  Posts and replies pass
+    in one line of time per conversation and user; no join is needed.
+    """
+    p = posts.where(F.col("created_at").isNotNull() & F.col("conversation_id").isNotNull())
+    written = p.where(F.col("author_id").isNotNull()).select(
+        "conversation_id", F.col("author_id").alias("user"), F.col("created_at").alias("at"), F.lit(0).alias("is_reply"), "id")
+    replies = p.where(F.col("author_id") != F.col("in_reply_to_user_id")).select(
+        "conversation_id", F.col("in_reply_to_user_id").alias("user"), F.col("created_at").alias("at"), F.lit(1).alias("is_reply"), "id")
+    so_far = (Window.partitionBy("conversation_id", "user").orderBy("at", "is_reply", "id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answered = F.last(F.when(F.col("is_reply") == 0, F.struct("id", "at")), ignorenulls=True).over(so_far)
+    first = (written.unionByName(replies).withColumn("post", answered)
+             .where((F.col("is_reply") == 1) & F.col("post").isNotNull())
+             .groupBy("user", "post").agg(F.min("at").alias("first_reply")))
+    seconds = F.expr("timestampdiff(MICROSECOND, post.at, first_reply)") / 1e6
+    latencies = first.groupBy(F.col("user").alias("author_id")).agg(
+        F.count(F.lit(1)).alias("answered_posts"), F.avg(seconds).alias("mean_seconds"), F.median(seconds).alias("median_seconds"))
+    authors = posts.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(F.count(F.lit(1)).alias("posts"))
+    return authors.join(latencies, "author_id", "left").select(
+        "author_id", "posts", F.coalesce("answered_posts", F.lit(0)).alias("answered_posts"), "mean_seconds", "median_seconds")
+
+
 def mention_counts(posts: DataFrame) -> DataFrame:
     """Per (day, handle): posts mentioning it and how many of those are replies."""
     d = _day(posts.select("text", "created_at", "in_reply_to_user_id"))

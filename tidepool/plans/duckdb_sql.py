@@ -147,6 +147,25 @@ WHERE author_id IS NOT NULL AND in_reply_to_user_id IS NOT NULL AND author_id <>
 GROUP BY ALL
 """
 
+AUTHOR_REPLY_LATENCY = """
+WITH answers AS (
+    SELECT p.id, p.author_id, p.created_at AS posted, r.created_at AS replied
+    FROM curated_posts r JOIN curated_posts p
+      ON p.conversation_id = r.conversation_id AND p.author_id = r.in_reply_to_user_id AND p.created_at <= r.created_at
+    WHERE r.author_id <> r.in_reply_to_user_id
+    QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.created_at DESC, p.id DESC) = 1
+), latencies AS (
+    SELECT id, author_id, epoch(min(replied) - any_value(posted)) AS seconds FROM answers GROUP BY id, author_id
+), answered AS (
+    SELECT author_id, count(*) AS n, avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+    FROM latencies GROUP BY author_id
+), authors AS (
+    SELECT author_id, count(*) AS posts FROM curated_posts WHERE author_id IS NOT NULL GROUP BY author_id
+)
+SELECT author_id, posts, coalesce(n, 0) AS answered_posts, mean_seconds, median_seconds
+FROM authors LEFT JOIN answered USING (author_id)
+"""
+
 MENTION_COUNTS = r"""
 WITH m AS (
   SELECT CAST(created_at AS DATE) AS day, in_reply_to_user_id,
@@ -499,6 +518,7 @@ ALL = {
     "top_posts_by_engagement": TOP_POSTS_BY_ENGAGEMENT,
     "conversation_sizes": CONVERSATION_SIZES,
     "reply_edges": REPLY_EDGES,
+    "author_reply_latency": AUTHOR_REPLY_LATENCY,
     "mention_counts": MENTION_COUNTS,
     "exact_duplicate_texts": EXACT_DUPLICATE_TEXTS,
     "posts_with_authors": POSTS_WITH_AUTHORS,

@@ -100,6 +100,10 @@ def reply_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reply_edges(_curated_posts(spark, tables_dir))
 
 
+def author_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.author_reply_latency(_curated_posts(spark, tables_dir))
+
+
 def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.mention_counts(_curated_posts(spark, tables_dir))
 
