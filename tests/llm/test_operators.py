@@ -217,6 +217,19 @@ def test_mix_stays_within_a_block_of_every_share(spark, docs, none):
     assert mixing.mix(none).count() == 0 == mixing.mix_positions(none).count()
 
 
+def test_mix_goes_on_when_a_source_runs_dry(spark):
+    sizes = {"a": 3000, "b": 2000, None: 5}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    frame = spark.createDataFrame([*rows, rows[0], (None, "a"), (None, "a")], "doc_id long, source string")
+    weights = {"a": 1, "b": 3, None: 1}
+    mixed = [tuple(r) for r in mixing.mix(frame, weights).collect()]
+    assert Counter(mixed) == Counter(tuple(r) for r in frame.collect())
+    # The smallest source is dry at once; the others keep their shares of 1 to 3 until "b" is dry too.
+    assert abs(sum(s == "b" for _, s in mixed[:2000]) - 1500) <= 3 * mixing.BLOCK_DOCS
+    placed = mixing.mix_positions(frame, weights).toPandas()
+    assert placed.position.is_unique and ((placed.release <= placed.slot) & (placed.slot < placed.deadline)).all()
+
+
 def test_line_dedup(docs, none):
     out = line_dedup.dedup_lines(docs)
     got = {r["doc_id"]: r["text"] for r in out.collect()}

@@ -6,7 +6,9 @@ ceil((k + 1) / w).  Taking the released block with the earliest deadline for
 each slot keeps every source, at every slot, less than one block away from its
 share.  Weights are whole parts of ``PERIOD``, so the schedule repeats after
 ``PERIOD`` slots: one period is worked out once, and every document finds its
-slot by arithmetic, in parallel.
+slot by arithmetic, in parallel.  When a source runs dry, the others go on with
+a schedule of their own, at the same weights among themselves, until every
+document is placed.
 
 Odd input: a null source is a source of its own; its documents follow the same
 rules.  Repeated rows take places of their own.  An empty table gives an empty
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -87,44 +90,65 @@ def _order() -> F.Column:
     return F.xxhash64("doc_id")
 
 
+def mix_spans(blocks: dict, weights: dict) -> list[tuple]:
+    """The whole mix as (source, first, last, part, start, slots) for given numbers of blocks.
+
+    Blocks ``first`` to ``last`` (not included) of a source take ``part`` slots
+    of every period counted from slot ``start``, namely ``slots``.
+    """
+    spans, start, first = [], 0, dict.fromkeys(blocks, 0)
+    while first:
+        parts = whole_parts({s: weights[s] for s in first})
+        slots = {s: [] for s in parts}
+        for s, _, slot, _, _ in fair_period(parts):
+            slots[s].append(slot)
+        # These weights hold until a source has no block for its turn.
+        left = {s: blocks[s] - n for s, n in first.items()}
+        end = min(n // parts[s] * PERIOD + slots[s][n % parts[s]] for s, n in left.items())
+        for s, n in left.items():
+            taken = end // PERIOD * parts[s] + bisect_left(slots[s], end % PERIOD)
+            if taken:
+                spans.append((s, first[s], first[s] + taken, parts[s], start, slots[s]))
+            first[s] += taken
+            if taken == n:
+                del first[s]
+        start += end
+    return spans
+
+
 def _schedule(docs: DataFrame, weights: dict | None) -> DataFrame:
-    """doc_id, source and ``h`` of every document with its block, slot, window and place."""
+    """``docs`` (doc_id, source and any others) with each row's block, slot, window and place."""
     spark = docs.sparkSession
-    d = docs.select("doc_id", "source", _order().alias("h"))
+    d = docs.withColumn("h", _order())
     counts = {r["source"]: r["count"] for r in d.groupBy("source").count().limit(PERIOD + 1).collect()}
     if not counts:
         empty = "block long, slot long, release long, deadline long, position long, in_mix boolean"
-        return d.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (x.split() for x in empty.split(", "))])
+        return docs.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (x.split() for x in empty.split(", "))])
     weights = weights or tempered_weights(counts)
-    parts = whole_parts({s: weights[s] for s in counts})
-    plan = fair_period(parts)
-    slots = {(s, k): slot for s, k, slot, _, _ in plan}
-
-    def slot_of(s, block):
-        return block // parts[s] * PERIOD + slots[s, block % parts[s]]
-
-    # The mix holds its weights until a source has no block for its turn.
-    end = min(slot_of(s, -(-n // BLOCK_DOCS)) for s, n in counts.items())
+    names = list(counts)
     # A source is numbered in ranges of its hash order, so that a large one is spread over many tasks.
-    sizes = spark.createDataFrame([(s, parts[s], -(-n // ROWS_PER_BUCKET)) for s, n in counts.items()],
-                                  "s string, part long, buckets long")
+    sizes = spark.createDataFrame([(s, i, -(-counts[s] // ROWS_PER_BUCKET)) for i, s in enumerate(names)],
+                                  "s string, stream long, buckets long")
     d = d.join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     d = d.withColumn("bucket", F.shiftright((F.shiftright("h", 32) + F.lit(1 << 31)) * F.col("buckets"), 32))
-    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (d.groupBy("source", "bucket").count()
-               .select(F.col("source").alias("s"), F.col("bucket").alias("b"),
-                       F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    d = d.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).drop("s", "b")
-    nth = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("h", "doc_id")) - 1 + F.col("offset")
+    before = Window.partitionBy("stream").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (d.groupBy("stream", "bucket").count()
+               .select("stream", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
+    d = d.join(offsets, ["stream", "bucket"])
+    nth = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("h", "doc_id")) - 1 + F.col("offset")
     d = d.withColumn("nth", nth).withColumn("block", F.expr(f"nth div {BLOCK_DOCS}"))
-    period = spark.createDataFrame(plan, "s string, k long, slot0 long, release0 long, deadline0 long")
-    d = d.join(F.broadcast(period), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("part") == F.col("k")))
-    turn = F.expr("block div part") * PERIOD
-    d = d.withColumns({"slot": turn + F.col("slot0"), "release": turn + F.col("release0"),
-                       "deadline": turn + F.col("deadline0")})
-    return d.select("doc_id", "source", "h", "block", "slot", "release", "deadline",
+
+    blocks = {i: -(-counts[s] // BLOCK_DOCS) for i, s in enumerate(names)}
+    spans = spark.createDataFrame(mix_spans(blocks, {i: weights[s] for i, s in enumerate(names)}),
+                                  "of long, first long, last long, part long, start long, slots array<int>")
+    d = d.join(F.broadcast(spans), (F.col("stream") == F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last")))
+    k = F.col("block") - F.col("first")
+    d = d.withColumns({"slot": F.col("start") + F.expr("(block - first) div part") * PERIOD + F.get("slots", (k % F.col("part")).cast("int")),
+                       "release": F.col("start") + F.expr(f"(block - first) * {PERIOD} div part"),
+                       "deadline": F.col("start") + F.expr(f"((block - first + 1) * {PERIOD} + part - 1) div part")})
+    return d.select(*docs.columns, "block", "slot", "release", "deadline",
                     (F.col("slot") * BLOCK_DOCS + F.col("nth") % BLOCK_DOCS).alias("position"),
-                    (F.col("slot") < end).alias("in_mix"))
+                    (F.col("start") == 0).alias("in_mix"))
 
 
 def mix_positions(docs: DataFrame, weights: dict | None = None) -> DataFrame:
@@ -132,24 +156,19 @@ def mix_positions(docs: DataFrame, weights: dict | None = None) -> DataFrame:
 
     ``block`` of its source; ``slot`` of that block, between ``release`` and
     ``deadline``; ``position``, the order in which to read the documents; and
-    ``in_mix``: whether it comes before the first source runs dry.  Up to there
-    each source stays within one block of its share; what follows is surplus.
-    ``weights`` maps every source to its share and defaults to
-    ``tempered_weights`` of the sources' sizes.
+    ``in_mix``: whether it comes before the first source runs dry, while all
+    weights hold.  From then on the remaining sources share the slots by their
+    weights.  Each time a source runs dry, the others start anew less than one
+    block from their shares.  ``weights`` maps every source to its share and
+    defaults to ``tempered_weights`` of the sources' sizes.
     """
-    return _schedule(docs, weights).drop("h")
+    return _schedule(docs.select("doc_id", "source"), weights)
 
 
 def mix(docs: DataFrame, weights: dict | None = None) -> DataFrame:
-    """The documents of ``docs`` that the mix takes before a source runs dry, columns unchanged.
-
-    Each source gives a run of its fixed order, so a cut per source tells what
-    is in and the texts are never shuffled.
-    """
-    cuts, _ = write_and_read(
-        _schedule(docs, weights).where("in_mix").groupBy(F.col("source").alias("s"))
-        .agg(F.max(F.struct("h", "doc_id")).alias("last")), "mix")
-    d = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    here = F.struct(F.xxhash64("doc.doc_id").alias("h"), F.col("doc.doc_id").alias("doc_id"))
-    return (d.join(F.broadcast(cuts), F.col("doc.source").eqNullSafe(F.col("s")))
-            .where(here <= F.col("last")).select("doc.*"))
+    """All rows of ``docs``, columns unchanged, in the order of the mix."""
+    # Rows may repeat, so each gets a key of its own, which must not change when a task is repeated.
+    rows, _ = write_and_read(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                                         F.monotonically_increasing_id().alias("key")), "mix")
+    places = _schedule(rows.select("doc.doc_id", "doc.source", "key"), weights).select("key", "position")
+    return rows.join(places, "key").orderBy("position").select("doc.*")
