@@ -237,3 +237,13 @@ def test_line_dedup(docs, none):
     assert got[0] is None and got[2] == TEXTS[2] and got[9].count("same line of text here") == 1
     assert got[10] == "another" and got[5] == TEXTS[5] and got[6] == got[7] == got[15] == "" and got[8] == TEXTS[8]
     assert line_dedup.dedup_lines(none).count() == 0
+
+
+def test_line_dedup_compares_whole_lines(spark):
+    page = "https://example.org/a/long/path/to/some/page/"
+    lines = [page + "about-the-harbour-of-oslo", page + "list-of-rivers-in-europe", "ประเทศไทยมีแม่น้ำหลายสายไหลลงสู่ทะเล", "ประเทศไทยมีภูเขาสูงอยู่ทางภาคเหนือ",
+             "garden window silver planet bridge castle forest market winter summer"]
+    edited = lines[-1].replace("castle", "cattle")
+    frame = spark.createDataFrame(list(enumerate([*lines, edited])), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame).collect()}
+    assert got == dict(enumerate([*lines, ""]))
