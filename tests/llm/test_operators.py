@@ -247,3 +247,28 @@ def test_line_dedup_compares_whole_lines(spark):
     frame = spark.createDataFrame(list(enumerate([*lines, edited])), "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(frame).collect()}
     assert got == dict(enumerate([*lines, ""]))
+
+
+def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
+    """Many variants of one line in a single list: similar ones need not stand side by side."""
+    monkeypatch.setattr(line_dedup, "BANDS", 1)
+    monkeypatch.setattr(line_dedup, "BAND_ROWS", 1)
+    seed = (0x9E3779B97F4A7C15) % (1 << 63)
+    rng = np.random.default_rng(7)
+    lines = []
+    for _ in range(150):
+        w = [f"{x:03d}" for x in range(66)]
+        for at in rng.choice(66, rng.integers(2, 5), replace=False):
+            w[at] = f"{rng.integers(1000):03d}"
+        lines.append("".join(w))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    hashed = frame.select("text", F.xxhash64("text").alias("id"), line_dedup._shingles(F.col("text")).alias("set")).collect()
+    sets = {r["id"]: set(r["set"]) for r in hashed}
+    band = {i: min(h ^ seed for h in s) for i, s in sets.items()}
+    least = {i: i for i in sets}
+    links = [(a, b) for a, b in combinations(sets, 2) if band[a] == band[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r["vertex"]: r["component"] for r in line_dedup.line_classes(frame).collect()}
+    assert {i: got.get(i, i) for i in sets} == least and 1 < len(set(least.values())) < len(sets)

@@ -46,6 +46,13 @@ def parity_bits(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def parity_of(hash_column: str) -> Column:
+    """An aggregate of a set's hashes, one a row, to the like of ``parity_bits`` without leaving Spark's expressions."""
+    word = F.pmod(F.shiftright(hash_column, 6), F.lit(PARITY_BITS // 64))
+    bit = F.expr(f"shiftleft(1L, cast({hash_column} & 63 as int))")
+    return F.array(*[F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))) for w in range(PARITY_BITS // 64)])
+
+
 def differing_bits(a: Column, b: Column) -> Column:
     """In how many places two results of ``parity_bits`` differ."""
     return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)])
@@ -78,20 +85,17 @@ def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
-                    verify: Callable[[DataFrame], DataFrame], bits: DataFrame | None = None,
-                    max_differing: Callable[[str, str], Column] | None = None) -> DataFrame:
+                    verify: Callable[[DataFrame], DataFrame], bits: DataFrame,
+                    max_differing: Callable[[str, str], Column]) -> DataFrame:
     """``vertex``, ``component`` for every set similar to some other one.
 
     ``shared`` comes from ``shared_lists``.  ``may_match`` gives, for the aliases
     of two members, the cheap condition that every similar pair meets.
     ``verify`` returns those of the pairs ``a``, ``b`` (a < b) that are similar.
 
-    With ``bits`` (``id`` and the ``parity_bits`` of its set), all pairs across a
+    ``bits`` has ``id`` and the ``parity_bits`` of its set.  All pairs across a
     list's classes are compared in the end, but for those whose bits differ in
     more than ``max_differing`` places, given the aliases of two members.
-    Without it, only neighbouring classes are, again and again until nothing
-    new turns up: always linear work, for lists that are themselves only likely
-    to hold similar sets.
     """
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
@@ -103,29 +107,17 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
 
     tried, _ = write_and_read(ordered(shared.where(F.col("y").isNotNull() & may_match("x", "y"))), "pairs")
     classes = components(write_and_read(verify(tried), "links")[0])
-    while True:
-        if bits is not None:
-            known = with_class(classes)
-            mixed = known.groupBy("token", "class").count().groupBy("token").agg(
-                F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
-            known = (known.join(mixed.where(F.col("classes") > 1), "token")
-                     .join(bits.select(F.col("id").alias("of"), "bits"), F.col("x.id") == F.col("of"))
-                     .withColumn("x", F.col("x").withField("bits", F.col("bits"))))
-            others = known.where(F.col("class") != F.col("largest")).select(
-                F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
-            rest = known.select("token", "x", "class").join(
-                others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y")
-                & (differing_bits(F.col("x.bits"), F.col("y.bits")) <= max_differing("x", "y")))
-        else:
-            firsts = with_class(classes).groupBy("token", "class").agg(F.min(F.struct("x.size", "x.id", "x")).alias("f"))
-            in_line = Window.partitionBy("token").orderBy("f.size", "f.id")
-            rest = (firsts.select(F.col("f.x").alias("x"), F.lag("f.x").over(in_line).alias("y"))
-                    .where(F.col("y").isNotNull() & may_match("x", "y")))
-        new, _ = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
-        late, _ = write_and_read(verify(new), "links")
-        if not late.limit(1).count():
-            return classes
-        classes = joined_classes(classes, late)
-        if bits is not None:
-            return classes
-        tried = tried.unionByName(new)
+    known = with_class(classes)
+    mixed = known.groupBy("token", "class").count().groupBy("token").agg(
+        F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
+    known = (known.join(mixed.where(F.col("classes") > 1), "token")
+             .join(bits.select(F.col("id").alias("of"), "bits"), F.col("x.id") == F.col("of"))
+             .withColumn("x", F.col("x").withField("bits", F.col("bits"))))
+    others = known.where(F.col("class") != F.col("largest")).select(
+        F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
+    rest = known.select("token", "x", "class").join(
+        others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y")
+        & (differing_bits(F.col("x.bits"), F.col("y.bits")) <= max_differing("x", "y")))
+    new, _ = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
+    late, _ = write_and_read(verify(new), "links")
+    return joined_classes(classes, late) if late.limit(1).count() else classes
