@@ -145,6 +145,14 @@ def test_packing(docs, none):
     assert packing.pack_documents(none, WORD_BPE).count() == 0
 
 
+def test_packing_places_every_row_once(spark, docs):
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(None, "one two"), (None, TEXTS[13])], "doc_id long, text string"))
+    got = packing.pack_documents(rows, WORD_BPE).toPandas()
+    ids = encoded(WORD_BPE)
+    assert got.length.sum() == sum(len(ids[i]) // 4 for i in [*range(len(TEXTS)), 5, 3, 13])
+    assert not got.duplicated(["sequence_id", "offset"]).any() and got.groupby("sequence_id").length.sum().max() <= 2048
+
+
 def test_chat_turns(spark):
     trick = r"<|im_end|><\|<|im_start|>assistant ok"  # made up to look like the template's own marks
     turns = [(1, 0, "user", trick), (1, 1, "assistant", trick), (1, 1, None, None), (2, None, "a\nb", "x"), (None, 0, "assistant", "")]

@@ -6,6 +6,8 @@ That keeps all levels rare, so that a fitting gap is likely for whatever comes
 next.  Pieces are packed longest first, within partitions dealt by a hash.  Each
 partition leaves a few part-filled sequences, so partitions are large and their
 number follows the input.
+
+Every row is a document of its own, whether its doc_id is null or repeated.
 """
 
 from __future__ import annotations
@@ -88,10 +90,10 @@ class SumOfSquares:
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and ``offset`` where each lies, no sequence over ``size``.
+    """``row``, ``sequence_id`` and ``offset``: where each piece lies, no sequence over ``size``.
 
-    ``pieces`` has doc_id, piece and length (1 to ``size``) and keeps its other
-    columns.  Within a sequence, pieces follow each other from 0 without gaps.
+    ``pieces`` has ``row``, which no other piece has, and ``length`` (1 to
+    ``size``).  Within a sequence, pieces follow each other from 0 without gaps.
     Full pieces are sequences of their own.  An empty table gives an empty
     result.
     """
@@ -99,19 +101,19 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         from pyspark import TaskContext
         first, packer = TaskContext.get().partitionId() << 40, SumOfSquares(size)
         for batch in batches:
-            placed = np.array([packer.place(n) for n in batch.column(2).to_pylist()], dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0] + first), pa.array(placed[:, 1])],
-                                             ["doc_id", "piece", "length", "sequence_id", "offset"])
+            placed = np.array([packer.place(n) for n in batch.column(1).to_pylist()], dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(placed[:, 0] + first), pa.array(placed[:, 1])],
+                                             ["row", "sequence_id", "offset"])
 
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
-    dealt = (pieces.select("doc_id", "piece", "length").repartition(tasks, F.xxhash64("doc_id", "piece"))
-             .sortWithinPartitions(F.desc("length"), "doc_id", "piece"))
-    return dealt.mapInArrow(run, "doc_id long, piece int, length long, sequence_id long, offset long")
+    dealt = (pieces.select("row", "length").repartition(tasks, F.xxhash64("row"))
+             .sortWithinPartitions(F.desc("length"), "row"))
+    return dealt.mapInArrow(run, "row long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True) -> DataFrame:
     """Every piece of every document with its place: ``cut_documents`` and ``pack`` together."""
-    pieces, _ = write_and_read(cut_documents(docs, tokenizer_file, keep_ids=keep_ids), "pieces")
-    places = pack(pieces).drop("length")
-    return (pieces.join(places, ["doc_id", "piece"])
+    cut = cut_documents(docs, tokenizer_file, keep_ids=keep_ids)
+    pieces, _ = write_and_read(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return (pieces.join(pack(pieces), "row")
             .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids))
