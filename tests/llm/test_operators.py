@@ -195,6 +195,24 @@ def test_simhash(docs, none):
     assert simhash.fingerprints(none).count() == 0
 
 
+def test_simhash_finds_edited_copies(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(60):
+        w = numbered(225, 1000 * i).split()
+        copy = list(w)
+        for at in rng.choice(range(5, 220, 5), 5, replace=False):  # each changes five of 221 shingles
+            copy[at] = "edited"
+        texts += [w, copy]
+    prints = simhash.fingerprints(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string"))
+    of = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
+    rows = [(r["query"], r["found"], r["distance"]) for r in simhash.near_fingerprints(prints, prints).collect()]
+    apart = {(a, b): (int(a, 16) ^ int(b, 16)).bit_count() for a in of.values() for b in of.values()}
+    assert sorted(rows) == sorted((*k, d) for k, d in apart.items() if d <= simhash.RADIUS)
+    found = {r[:2] for r in rows}
+    assert sum((of[i], of[i + 1]) in found for i in range(0, 120, 2)) >= 57
+
+
 def test_quality_model_on_held_out_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = F.col("doc_id") % 4 == 0

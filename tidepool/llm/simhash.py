@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 128
-BLOCKS = 4
-RADIUS = 3
+#: Of documents whose five-word shingles are 80 % alike after scattered edits, 99 % differ in no more bits
+#: (half of them in 11 or fewer); unrelated documents differ in over 40.
+RADIUS = 20
+#: Bits of a block that a search varies.
+FLIPS = 2
 LANES = (1 << 32) | 1
 
 
@@ -70,32 +73,43 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / BITS
 
 
+def _signed(bits: int) -> list[int]:
+    """``BITS`` bits as the signed longs that ``_longs`` gives."""
+    longs = [bits >> 64 * w & (1 << 64) - 1 for w in reversed(range(BITS // 64))]
+    return [x - (1 << 64) if x >> 63 else x for x in longs]
+
+
 def near_fingerprints(queries: DataFrame, all_prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``query``, ``found``, ``distance``: all pairs of distinct fingerprints within ``radius`` bits.
 
-    Fingerprints are cut into ``BLOCKS`` blocks.  At most ``radius`` of them
-    differ, so at least ``BLOCKS - radius`` agree: one table per choice of that
-    many blocks, each keyed by the chosen blocks, finds every pair, and only
-    the first table that could gives it out.  Both sides have a ``fingerprint``
+    Fingerprints are cut into so many blocks that of any such pair, one block
+    differs in at most ``FLIPS`` bits.  Each query looks up every block with
+    each choice of up to that many bits flipped, which finds every pair, and only
+    the first block that could gives it out.  Both sides have a ``fingerprint``
     column, of which repeats count once and nulls not at all; join back on it
     to reach the documents.
     """
-    if radius >= BLOCKS:
-        raise ValueError(f"radius must be below {BLOCKS}")
-    width = BITS // 4 // BLOCKS
-    choices = list(combinations(range(BLOCKS), BLOCKS - radius))
-
-    def block(name: str, b: int) -> Column:
-        return F.substring(name, b * width + 1, width)
-
-    def keyed(prints: DataFrame, name: str) -> DataFrame:
+    n = radius // (FLIPS + 1) + 1
+    places = [range(b, BITS, n) for b in range(n)]
+    masks = [_signed(sum(1 << i for i in block)) for block in places]
+    flips = [(b, *_signed(sum(1 << i for i in chosen)))
+             for b, block in enumerate(places) for k in range(FLIPS + 1) for chosen in combinations(block, k)]
+    probes = queries.sparkSession.createDataFrame(flips, "block int, flip0 long, flip1 long")
+
+    def blocks(prints: DataFrame, name: str) -> DataFrame:
         p = prints.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
-        keys = F.array(*[F.concat(*[block(name, b) for b in chosen]) for chosen in choices])
-        return p.select(name, F.posexplode(keys).alias("table", "key"))
-
-    q, f = keyed(queries, "query").alias("q"), keyed(all_prints, "found").alias("f")
-    agree = [reduce(Column.__and__, [block("query", b) == block("found", b) for b in chosen]) for chosen in choices]
-    first = reduce(lambda rest, t: F.when(agree[t], F.lit(t)).otherwise(rest), reversed(range(len(agree))), F.lit(-1))
-    on = ((F.col("q.table") == F.col("f.table")) & (F.col("q.key") == F.col("f.key"))
-          & (distance(F.col("query"), F.col("found")) <= radius) & (first == F.col("q.table")))
-    return q.join(f, on).select("query", "found", distance(F.col("query"), F.col("found")).alias("distance"))
+        p = p.select(name, *[x.alias(f"{name}{w}") for w, x in enumerate(_longs(F.col(name)))])
+        keys = [F.struct(F.lit(b).alias("block"), *[F.col(f"{name}{w}").bitwiseAND(F.lit(m)).alias(f"key{w}") for w, m in enumerate(mask)])
+                for b, mask in enumerate(masks)]
+        return p.select("*", F.inline(F.array(*keys)))
+
+    q = blocks(queries, "query").join(F.broadcast(probes), "block")
+    q = q.withColumns({f"key{w}": F.col(f"key{w}").bitwiseXOR(F.col(f"flip{w}")) for w in range(2)}).alias("q")
+    f = blocks(all_prints, "found").alias("f")
+    other = [F.col(f"query{w}").bitwiseXOR(F.col(f"found{w}")) for w in range(2)]
+    apart = F.bit_count(other[0]) + F.bit_count(other[1])
+    near = [sum((F.bit_count(x.bitwiseAND(F.lit(m))) for x, m in zip(other, mask, strict=True)), F.lit(0)) <= FLIPS for mask in masks]
+    first = reduce(lambda rest, b: F.when(near[b], F.lit(b)).otherwise(rest), reversed(range(n)), F.lit(-1))
+    on = [F.col(f"q.{c}") == F.col(f"f.{c}") for c in ("block", "key0", "key1")]
+    return (q.join(f, reduce(Column.__and__, [*on, apart <= radius, first == F.col("q.block")]))
+            .select("query", "found", apart.alias("distance")))
