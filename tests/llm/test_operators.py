@@ -256,6 +256,14 @@ def test_mix_goes_on_when_a_source_runs_dry(spark):
     assert placed.position.is_unique and ((placed.release <= placed.slot) & (placed.slot < placed.deadline)).all()
 
 
+def test_mix_takes_any_number_of_sources(spark):
+    small = spark.range(22_000).select("id", F.concat(F.lit("host"), (F.col("id") % 11_000).cast("string")).alias("source"))
+    large = spark.range(22_000, 42_000).select("id", F.lit("large").alias("source"))
+    placed = mixing.mix_positions(small.unionByName(large).withColumnRenamed("id", "doc_id")).toPandas()
+    assert len(placed) == 42_000 and placed.position.is_unique and placed.doc_id.is_unique
+    assert ((placed.release <= placed.slot) & (placed.slot < placed.deadline)).all()
+
+
 def test_line_dedup(docs, none):
     out = line_dedup.dedup_lines(docs)
     got = {r["doc_id"]: r["text"] for r in out.collect()}

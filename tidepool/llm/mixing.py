@@ -10,6 +10,11 @@ slot by arithmetic, in parallel.  When a source runs dry, the others go on with
 a schedule of their own, at the same weights among themselves, until every
 document is placed.
 
+Any number of sources can be mixed.  All but the ``SINGLE`` heaviest are put
+into ``TIERS`` tiers, each scheduled like one source.  A tier's sources have about
+as many documents for their weight, so a fixed shuffle of the tier's documents
+gives each its share of the tier's slots.
+
 Odd input: a null source is a source of its own; its documents follow the same
 rules.  Repeated rows take places of their own.  An empty table gives an empty
 result.  Columns other than doc_id and source are ignored by ``mix_positions``
@@ -31,6 +36,8 @@ from tidepool.session import write_and_read
 PERIOD = 10_000
 BLOCK_DOCS = 8
 ROWS_PER_BUCKET = 10_000
+SINGLE = 100
+TIERS = 20
 
 
 def whole_parts(weights: dict, period: int = PERIOD) -> dict:
@@ -80,9 +87,9 @@ def fair_period(parts: dict) -> list[tuple]:
     return plan
 
 
-def tempered_weights(counts: dict, exponent: float = 0.7) -> dict:
-    """Target weights that flatten the sources' natural shares: size ** exponent."""
-    return {s: n ** exponent for s, n in counts.items()}
+def tempered_weight(count: str, exponent: float = 0.7) -> F.Column:
+    """A target weight that flattens the sources' natural shares: size ** exponent."""
+    return F.pow(F.col(count), F.lit(exponent))
 
 
 def _order() -> F.Column:
@@ -116,20 +123,38 @@ def mix_spans(blocks: dict, weights: dict) -> list[tuple]:
     return spans
 
 
+def _streams(d: DataFrame, weights: dict | None) -> tuple[DataFrame, dict, dict]:
+    """``s`` (source) and ``stream`` of every source; the streams' numbers of documents and weights."""
+    spark = d.sparkSession
+    sources = d.groupBy(F.col("source").alias("s")).count()
+    if weights:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "of string, weight double")
+        sources = sources.join(given, F.col("s").eqNullSafe(F.col("of"))).drop("of")
+    else:
+        sources = sources.withColumn("weight", tempered_weight("count"))
+    lasts = F.log(F.col("count") / F.greatest("weight", F.lit(1e-300)))
+    sources, _ = write_and_read(sources.withColumn("lasts", lasts), "sources")
+    heaviest = sources.orderBy(F.desc("weight"), "s").limit(SINGLE).select("s").collect()
+    single = spark.createDataFrame([(r["s"], i) for i, r in enumerate(heaviest)], "of string, single long")
+    sources = sources.join(F.broadcast(single), F.col("s").eqNullSafe(F.col("of")), "left").drop("of")
+    low, high = sources.where(F.col("single").isNull()).agg(F.min("lasts"), F.max("lasts")).first()
+    tier = F.floor((F.col("lasts") - F.lit(low or 0.0)) / F.lit(((high or 0.0) - (low or 0.0)) * 1.001 + 1e-9) * TIERS)
+    sources = sources.withColumn("stream", F.coalesce("single", F.lit(SINGLE) + tier))
+    totals = sources.groupBy("stream").agg(F.sum("count").alias("n"), F.sum("weight").alias("weight")).orderBy("stream").collect()
+    return sources.select("s", "stream"), {r["stream"]: r["n"] for r in totals}, {r["stream"]: r["weight"] for r in totals}
+
+
 def _schedule(docs: DataFrame, weights: dict | None) -> DataFrame:
     """``docs`` (doc_id, source and any others) with each row's block, slot, window and place."""
     spark = docs.sparkSession
     d = docs.withColumn("h", _order())
-    counts = {r["source"]: r["count"] for r in d.groupBy("source").count().limit(PERIOD + 1).collect()}
+    streams, counts, shares = _streams(d, weights)
     if not counts:
         empty = "block long, slot long, release long, deadline long, position long, in_mix boolean"
         return docs.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (x.split() for x in empty.split(", "))])
-    weights = weights or tempered_weights(counts)
-    names = list(counts)
-    # A source is numbered in ranges of its hash order, so that a large one is spread over many tasks.
-    sizes = spark.createDataFrame([(s, i, -(-counts[s] // ROWS_PER_BUCKET)) for i, s in enumerate(names)],
-                                  "s string, stream long, buckets long")
-    d = d.join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    # A stream is numbered in ranges of its hash order, so that a large one is spread over many tasks.
+    sizes = spark.createDataFrame([(i, -(-n // ROWS_PER_BUCKET)) for i, n in counts.items()], "stream long, buckets long")
+    d = d.join(streams.join(F.broadcast(sizes), "stream"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     d = d.withColumn("bucket", F.shiftright((F.shiftright("h", 32) + F.lit(1 << 31)) * F.col("buckets"), 32))
     before = Window.partitionBy("stream").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (d.groupBy("stream", "bucket").count()
@@ -138,9 +163,8 @@ def _schedule(docs: DataFrame, weights: dict | None) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("h", "doc_id")) - 1 + F.col("offset")
     d = d.withColumn("nth", nth).withColumn("block", F.expr(f"nth div {BLOCK_DOCS}"))
 
-    blocks = {i: -(-counts[s] // BLOCK_DOCS) for i, s in enumerate(names)}
-    spans = spark.createDataFrame(mix_spans(blocks, {i: weights[s] for i, s in enumerate(names)}),
-                                  "of long, first long, last long, part long, start long, slots array<int>")
+    blocks = {i: -(-n // BLOCK_DOCS) for i, n in counts.items()}
+    spans = spark.createDataFrame(mix_spans(blocks, shares), "of long, first long, last long, part long, start long, slots array<int>")
     d = d.join(F.broadcast(spans), (F.col("stream") == F.col("of")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last")))
     k = F.col("block") - F.col("first")
     d = d.withColumns({"slot": F.col("start") + F.expr("(block - first) div part") * PERIOD + F.get("slots", (k % F.col("part")).cast("int")),
@@ -154,13 +178,13 @@ def _schedule(docs: DataFrame, weights: dict | None) -> DataFrame:
 def mix_positions(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     """Every document's place in the mix.
 
-    ``block`` of its source; ``slot`` of that block, between ``release`` and
+    ``block`` of its source or tier; ``slot`` of that block, between ``release`` and
     ``deadline``; ``position``, the order in which to read the documents; and
     ``in_mix``: whether it comes before the first source runs dry, while all
     weights hold.  From then on the remaining sources share the slots by their
     weights.  Each time a source runs dry, the others start anew less than one
     block from their shares.  ``weights`` maps every source to its share and
-    defaults to ``tempered_weights`` of the sources' sizes.
+    defaults to the ``tempered_weight`` of the sources' sizes.
     """
     return _schedule(docs.select("doc_id", "source"), weights)
 
