@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import (jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, token_store,
-                          url_rules)
+from tidepool.llm import (jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, token_counts,
+                          token_store, url_rules)
 from tidepool.session import new_work_dir
 
 
@@ -60,3 +60,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a training sequence."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
