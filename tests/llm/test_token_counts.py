@@ -50,7 +50,7 @@ def test_only_new_contents_are_encoded(spark, docs, work_dir, monkeypatch):
     original = token_counts.encode_counts
 
     def watched(texts, file):
-        encoded.append(sorted(r[0] for r in texts.select("text").collect()))
+        encoded.append([r[0] for r in texts.select("text").collect()])
         return original(texts, file)
 
     monkeypatch.setattr(token_counts, "encode_counts", watched)

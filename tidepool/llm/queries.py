@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import (jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, token_counts,
-                          token_store, url_rules)
+from tidepool.llm import (jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, token_alignment,
+                          token_counts, token_store, url_rules)
 from tidepool.session import new_work_dir
 
 
@@ -65,3 +65,9 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds a training sequence."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over every document, and how common their links are."""
+    return token_alignment.alignment_report(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
