@@ -96,12 +96,11 @@ def known_counts(spark: SparkSession, cache: str, tokenizer: str) -> DataFrame:
 def add_missing_counts(docs: DataFrame, file: str, cache: str) -> None:
     """Encode contents of ``docs`` (doc_id, text) that the cache lacks, and append their counts to it."""
     spark, tokenizer = docs.sparkSession, tokenizer_digest(file)
-    keyed = docs.select("doc_id", "text", content_digest(F.col("text"), file).alias("content"))
+    keyed = docs.select(F.xxhash64("doc_id").alias("holder"), "text", content_digest(F.col("text"), file).alias("content"))
     # One holder of each missing content; joining on both keeps copies of a popular text apart.
-    holders = (keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    holders = (keyed.groupBy("content").agg(F.min("holder").alias("holder"))
                .join(known_counts(spark, cache, tokenizer), "content", "left_anti"))
-    same = [keyed["content"] == holders["content"], keyed["doc_id"].eqNullSafe(holders["doc_id"])]
-    texts = keyed.join(holders, same, "left_semi").dropDuplicates(["content", "doc_id"])
+    texts = keyed.join(holders, ["content", "holder"], "left_semi").dropDuplicates(["content", "holder"])
     encode_counts(texts, file).withColumn("tokenizer", F.lit(tokenizer)).write.partitionBy("tokenizer").mode("append").parquet(cache)
 
 
