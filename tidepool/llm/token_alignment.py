@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from tidepool.llm.tokenize import SAFE_CUT, text_slices
 from tidepool.session import new_work_dir
 
 #: What a worker remembers of aligned words, in bytes.
-MEMORY = 96_000_000
+MEMORY = 160_000_000
 WORDS_PER_CALL = 2000
 CHARS_PER_SLICE = 1_000_000
 #: Pairs that hold more than one in this many of all links are joined by broadcast; there cannot be more of them.
@@ -44,6 +46,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def integers(values: Iterable[int]) -> np.ndarray:
+    return np.fromiter(values, np.int64)
+
+
 class Vocabulary:
     """Each id's bytes, their number, and the id in decimals."""
 
@@ -82,16 +88,18 @@ class WordAligner:
         """Ids of both tokenizers and the byte at which each token ends, or None if their bytes are not the text's."""
         raw = text.encode()
         first = self.bpe.encode(text, add_special_tokens=False)
-        a_ids, spans = np.array(first.ids), np.array(first.offsets).reshape(-1, 2)
+        a_ids, spans = integers(first.ids), integers(chain.from_iterable(first.offsets)).reshape(-1, 2)
         second = self.model.encode(text[1:], return_type="proto").pieces
-        b_ids, begins, ends = np.array([(p.id, p.begin, p.end) for p in second]).reshape(-1, 3).T
+        b_ids, b_ends = integers(p.id for p in second), integers(p.end for p in second)
         if self.a.spell(a_ids) != raw or self.b.spell(b_ids) != raw:
             return None
         # A span ends where its token does, unless the next token begins inside the same character.
         whole = np.append(spans[1:, 0] >= spans[:-1, 1], True)
         a_ends = np.where(whole, char_bytes[spans[:, 1]], np.cumsum(self.a.sizes[a_ids]))
-        whole = ~self.is_byte[b_ids] | (ends > begins)
-        b_ends = np.where(whole, ends + 1, np.cumsum(self.b.sizes[b_ids]))  # the model itself adds the first space
+        # A byte piece's span is empty unless it ends the character.  The model itself adds the first space.
+        split = [i for i in np.flatnonzero(self.is_byte[b_ids]).tolist() if second[i].begin == second[i].end]
+        b_ends += 1
+        b_ends[split] = np.cumsum(self.b.sizes[b_ids])[split]
         return a_ids, a_ends, b_ids, b_ends
 
     def _align(self, words: list[str]) -> None:
@@ -110,10 +118,11 @@ class WordAligner:
         a_ids, a_ends, b_ids, b_ends = found
         word_ends = char_bytes[np.cumsum([len(w) + 1 for w in words])]
         # Between neighbouring ends lies one token of each: a link.
-        cuts = np.union1d(a_ends, b_ends)
+        cuts = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        shared = np.append(cuts[1:] == cuts[:-1], False)
+        common, cuts = cuts[shared], cuts[~shared]
         links = (a_ids[np.searchsorted(a_ends, cuts)] << 32 | b_ids[np.searchsorted(b_ends, cuts)]).tobytes()
         # Tokens by group, first those of one tokenizer, then those of the other.
-        common = np.intersect1d(a_ends, b_ends)
         place = np.concatenate([2 * np.searchsorted(common, a_ends), 2 * np.searchsorted(common, b_ends) + 1])
         order = np.argsort(place, kind="stable")
         step = np.diff(place[order], append=-1)
