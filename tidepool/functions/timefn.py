@@ -42,11 +42,18 @@ def readable_time(c: Column | str) -> Column:
     return F.try_to_timestamp(_spaced(c), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
 
 
-def utc_ntz(c: Column | str) -> Column:
-    """An instant (``TIMESTAMP``) as UTC wall-clock time without a zone."""
+def utc_offset_seconds(c: Column | str) -> Column:
+    """Seconds that a creation text's clock is ahead of UTC; null unless the text has the full form.
+
+    That is yyyy-MM-dd, 'T' or a space, HH:mm:ss, an optional fraction, and 'Z',
+    an offset of at most 18 hours as +HH:mm or -HH:mm, or nothing for UTC.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.to_timestamp_ntz(F.date_format(F.to_utc_timestamp(c, F.current_timezone()),
-                                            "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    form = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|([+-])([0-9]{2}):([0-5][0-9]))?\z"
+    hours, minutes = (F.coalesce(F.regexp_extract(c, form, i).try_cast("int"), F.lit(0)) for i in (2, 3))
+    seconds = (hours * 60 + minutes) * 60
+    signed = F.when(F.regexp_extract(c, form, 1) == "-", -seconds).otherwise(seconds)
+    return F.when(c.rlike(form) & (seconds <= 18 * 3600), signed).cast("bigint")
 
 
 def is_batch_id(c: Column | str) -> Column:

@@ -85,18 +85,19 @@ def unreadable_time() -> Column:
     return F.col("created_at").isNotNull() & ~readable_time("created_at")
 
 
-def violations(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per problem among rows about to be written: (problem, id, col, length)."""
+def violations(rows: DataFrame, entity: Entity, keep: list[str] | None = None) -> DataFrame:
+    """One row per problem among rows about to be written: (problem, id, col, length), after columns to ``keep``."""
+    keep = keep or []
     parts = [rows.where(F.col(entity.key).isNull())
-             .select(F.lit("null_id").alias("problem"), F.col(entity.key).alias("id"),
+             .select(*keep, F.lit("null_id").alias("problem"), F.col(entity.key).alias("id"),
                      F.lit(entity.key).alias("col"), F.lit(None).cast("bigint").alias("length"))]
     for name, limit in entity.limits:
         n = _trimmed_len(F.col(name))
         parts.append(rows.where(n > limit).select(
-            F.lit("too_long").alias("problem"), F.col(entity.key).alias("id"),
+            *keep, F.lit("too_long").alias("problem"), F.col(entity.key).alias("id"),
             F.lit(name).alias("col"), n.cast("bigint").alias("length")))
     parts.append(rows.where(unreadable_time()).select(
-        F.lit("bad_time").alias("problem"), F.col(entity.key).alias("id"), F.lit("created_at").alias("col"),
+        *keep, F.lit("bad_time").alias("problem"), F.col(entity.key).alias("id"), F.lit("created_at").alias("col"),
         F.char_length("created_at").cast("bigint").alias("length")))
     out = parts[0]
     for p in parts[1:]:

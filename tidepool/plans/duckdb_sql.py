@@ -509,6 +509,47 @@ SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts, baseline, growth FROM
 WHERE rank <= 10
 """
 
+CREATED_AT_UTC = f"WITH bronze_posts AS ({EXTRACT_POSTS}), bronze_users AS ({EXTRACT_USERS})" + r""",
+t AS (SELECT DISTINCT created_at AS c FROM (
+        SELECT created_at FROM silver_posts UNION ALL SELECT created_at FROM silver_users
+        UNION ALL SELECT created_at FROM bronze_posts UNION ALL SELECT created_at FROM bronze_users)
+      WHERE created_at IS NOT NULL),
+m AS (SELECT c, try_strptime(replace(substr(c, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS merged_at,
+             regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-5][0-9])?')
+               AS full_form,
+             regexp_extract(c, '([+-][0-9]{2}:[0-9]{2})$') AS zone
+      FROM t),
+s AS (SELECT *, CASE WHEN zone = '' THEN 0 ELSE (CASE WHEN zone[1] = '-' THEN -1 ELSE 1 END)
+                     * (try_cast(zone[2:3] AS BIGINT) * 3600 + try_cast(zone[5:6] AS BIGINT) * 60) END AS seconds FROM m)
+SELECT c AS created_at_text,
+       CASE WHEN full_form AND abs(seconds) <= 64800 THEN merged_at - to_seconds(seconds) END AS utc_at, merged_at,
+       CASE WHEN full_form AND abs(seconds) <= 64800 AND merged_at IS NOT NULL THEN seconds END AS shift_seconds
+FROM s
+"""
+
+SEARCH_COVERAGE = _LATEST_POSTS + """,
+r AS (SELECT execution_date AS e, bool_or(task_id = 'search_posts' AND state = 'success') AS ok
+      FROM run_log WHERE execution_date IS NOT NULL GROUP BY 1),
+b AS (SELECT e - INTERVAL 27 HOUR AS edge FROM r UNION SELECT e + INTERVAL 21 HOUR FROM r),
+p AS (SELECT edge AS range_start, lead(edge) OVER (ORDER BY edge) AS range_end FROM b),
+c AS (SELECT range_start, range_end, count(*) AS runs, count(*) FILTER (ok) AS succeeded
+      FROM p JOIN r ON e - INTERVAL 27 HOUR <= range_start AND range_end <= e + INTERVAL 21 HOUR GROUP BY ALL)
+SELECT range_start, range_end, runs, succeeded,
+       (SELECT count(*) FROM latest WHERE created_at >= range_start AND created_at < range_end) AS posts
+FROM c
+"""
+
+BUILD_STAR_SCHEMA = _STAGED_POSTS + f""",
+versions AS ({USER_VERSIONS}),
+best AS (SELECT * FROM valid WHERE id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY id, processed_at ORDER BY {_POST_ORDER}) = 1)
+SELECT id, processed_at AS batch_id, {_parse('created_at')}::DATE AS day, author_id,
+       (SELECT max(valid_from) FROM versions v WHERE v.id = best.author_id AND v.valid_from <= best.processed_at)
+         AS author_valid_from,
+       coalesce(len({_HASHTAGS}), 0) AS hashtags, like_count, quote_count, reply_count
+FROM best
+"""
+
 ALL = {
     "hashtag_trends": HASHTAG_TRENDS,
     "hashtag_daily_counts": HASHTAG_DAILY_COUNTS,
@@ -557,4 +598,7 @@ ALL = {
     "parse_timestamp": PARSE_TIMESTAMP,
     "stale_rows": STALE_ROWS,
     "purge_batch": PURGE_BATCH,
+    "created_at_utc": CREATED_AT_UTC,
+    "search_coverage": SEARCH_COVERAGE,
+    "build_star_schema": BUILD_STAR_SCHEMA,
 }

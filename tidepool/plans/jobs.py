@@ -542,3 +542,48 @@ def json_scan(spark: SparkSession, tables_dir: str, work_dir: str | None = None)
 def hashtag_trends(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The hashtags rising fastest each day against their own trailing week."""
     return A.hashtag_trends(_curated_posts(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------------------
+# Histories, erasure and the dimensional warehouse.
+# ---------------------------------------------------------------------------
+
+def created_at_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every creation time as true UTC, and where merges store another time."""
+    return S.created_at_utc(_lines(spark, tables_dir), read_table(spark, tables_dir, "silver_posts", ["created_at"]),
+                            read_table(spark, tables_dir, "silver_users", ["created_at"]))
+
+
+def run_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What running each landed batch in order reads, drops, merges or rejects, so that no failed merge passes for success.
+
+    Writes the report and, beside it, each row that made a merge fail.
+    """
+    from tidepool.plans.history import run_history
+    history = run_history(spark, _lines(spark, tables_dir), _curated_posts(spark, tables_dir), _curated_users(spark, tables_dir))
+    work_dir = work_dir or new_work_dir(spark, "run_report")
+    history.violations.write.parquet(f"{work_dir}/violations")
+    history.report.write.parquet(f"{work_dir}/runs")
+    return spark.read.schema(history.report.schema).parquet(f"{work_dir}/runs")
+
+
+def erase_users(spark: SparkSession, tables_dir: str, users: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Remove users (column ``id``) from landed pages, silver and curated tables; returns the landed lines."""
+    from tidepool.plans.erasure import erase_users as erase
+    tables = {f"{stage}_{entity.name}": (read_table(spark, tables_dir, f"{stage}_{entity.name}"), column)
+              for stage in ("silver", "curated") for entity, column in ((POSTS, "author_id"), (USERS, "id"))}
+    return erase(spark, users, _lines(spark, tables_dir), tables, work_dir or new_work_dir(spark, "erase_users"))
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write post facts with author, hashtag and day dimensions; returns the facts."""
+    from tidepool.plans.star import build_star
+    ensure_utc(spark)
+    return build_star(spark, staged_posts(spark, tables_dir), user_versions(spark, tables_dir),
+                      work_dir or new_work_dir(spark, "star"))
+
+
+def search_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stretches of time successful searches covered twice, once or never."""
+    ensure_utc(spark)
+    return S.search_coverage(read_table(spark, tables_dir, "run_log"), latest_posts(spark, tables_dir))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.timefn import (batch_id_of, batch_time, day_label_of, is_batch_id,
-                                       iso_with_00z, parse_created_at, range_end, range_start)
+from tidepool.functions.timefn import (batch_id_of, batch_time, day_label_of, is_batch_id, iso_with_00z,
+                                       parse_created_at, range_end, range_start, readable_time, utc_offset_seconds)
 from tidepool.operators.dedup import latest_state, order_by, top1_per_key
 from tidepool.operators.flatten import extract_entity
 from tidepool.schemas import POSTS, USERS, Entity
@@ -160,6 +160,26 @@ def parse_timestamps(*tables: DataFrame) -> DataFrame:
     return texts.select("created_at_text", parse_created_at("created_at_text").alias("created_at"))
 
 
+def created_at_utc(lines: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Each distinct creation text as true UTC time, beside the time that merges store.
+
+    Merges read the clock and ignore the offset; ``shift_seconds`` tells how far
+    off that is.  No column depends on the session's time zone.
+    """
+    pages = with_page(lines.select("body")).where("ok")
+    found = [F.coalesce(F.col(path).cast("array<string>"), F.array().cast("array<string>"))
+             for path in ("page.data.created_at", "page.includes.users.created_at")]
+    texts = pages.select(F.explode(F.concat(*found)).alias("created_at_text"))
+    for t in tables:
+        texts = texts.unionByName(t.select(F.col("created_at").alias("created_at_text")))
+    texts = texts.where(F.col("created_at_text").isNotNull()).distinct()
+    merged = F.when(readable_time("created_at_text"), parse_created_at("created_at_text"))
+    shift = F.when(F.col("merged_at").isNotNull(), utc_offset_seconds("created_at_text"))
+    return (texts.withColumn("merged_at", merged).withColumn("shift_seconds", shift)
+            .select("created_at_text", (F.col("merged_at") - F.make_dt_interval(secs=F.col("shift_seconds"))).alias("utc_at"),
+                    "merged_at", "shift_seconds"))
+
+
 # ---------------------------------------------------------------------------
 # Landed pages.
 # ---------------------------------------------------------------------------
@@ -259,3 +279,30 @@ def batches_to_backfill(run_log: DataFrame, lines: DataFrame) -> DataFrame:
     return bad.join(counts, "batch_id", "left").select(
         "batch_id", "search_state", "merge_posts_state", "merge_users_state",
         F.coalesce("bronze_lines", F.lit(0)).cast("bigint").alias("bronze_lines"))
+
+
+def search_coverage(run_log: DataFrame, latest: DataFrame) -> DataFrame:
+    """How many runs' searches, and successful ones, cover each piece of time, and its posts.
+
+    The starts and ends of all ranges cut time into pieces.  Walking over them
+    and counting ranges that open and close gives each piece's runs; that walk
+    is as long as the run log has runs.  Posts meet the pieces of their hour.
+    """
+    log = run_log.where(F.col("execution_date").isNotNull())
+    found = F.max(((F.col("task_id") == "search_posts") & (F.col("state") == "success")).cast("int"))
+    runs = log.groupBy(F.col("execution_date").cast("timestamp_ntz").alias("run")).agg(F.coalesce(found, F.lit(0)).alias("ok"))
+    bounds = (runs.select(range_start(F.col("run")).alias("at"), F.lit(1).alias("n"), "ok")
+              .unionByName(runs.select(range_end(F.col("run")).alias("at"), F.lit(-1).alias("n"), (-F.col("ok")).alias("ok")))
+              .groupBy("at").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok")))
+    walk = Window.orderBy("at")
+    pieces = bounds.select(F.col("at").alias("range_start"), F.lead("at").over(walk).alias("range_end"),
+                           F.sum("n").over(walk).alias("runs"), F.sum("ok").over(walk).alias("succeeded")).where("runs > 0")
+    hours = pieces.select("range_start", "range_end", F.explode(F.sequence(
+        F.date_trunc("hour", "range_start").cast("timestamp_ntz"), F.col("range_end") - F.expr("INTERVAL 1 MICROSECOND"),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    times = latest.groupBy("created_at").agg(F.count(F.lit(1)).alias("n")).where(F.col("created_at").isNotNull())
+    times = times.withColumn("hour", F.date_trunc("hour", "created_at").cast("timestamp_ntz"))
+    posts = (times.join(hours, "hour").where("created_at >= range_start AND created_at < range_end")
+             .groupBy("range_start").agg(F.sum("n").alias("posts")))
+    return pieces.join(posts, "range_start", "left").select(
+        "range_start", "range_end", "runs", "succeeded", F.coalesce("posts", F.lit(0)).alias("posts"))
