@@ -166,6 +166,11 @@ def test_landing_files_round_trip(spark, data_dir, work_dir):
     assert ok, msg
     names = {r["file_name"] for r in back.select("file_name").distinct().collect()}
     assert all(n.startswith("search_") and n.endswith(".json") for n in names)
-    scanned = read_landed_json(spark, f"{work_dir}/bronze").where("data IS NOT NULL")
-    expect = with_page(lines).where("ok AND page.data IS NOT NULL")
-    assert scanned.select(F.explode("data")).count() == expect.select(F.explode("page.data")).count()
+    scanned = read_landed_json(spark, f"{work_dir}/bronze")
+    expect = with_page(lines).where("ok")
+    assert scanned.count() == expect.count() < lines.count()
+    ok, msg = same_multiset(rows_of(scanned.select("exported_date", F.to_json("data"))),
+                            rows_of(expect.select("exported_date", F.to_json("page.data"))))
+    assert ok, msg
+    with pytest.raises(Exception, match="corrupt landed line"):
+        read_landed_json(spark, f"{work_dir}/bronze", strict=True).select("data").collect()

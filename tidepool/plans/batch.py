@@ -175,27 +175,16 @@ def export_csv(spark: SparkSession, table: DataFrame, target: str) -> DataFrame:
     return sinks.read_csv(spark, target, table.schema)
 
 
-def compact_batches(spark: SparkSession, silver_root: str, schema, files_per_batch: int = 1,
-                    partition: str = "exported_date") -> list[str]:
-    """Rewrite every batch folder of a silver table into ``files_per_batch`` files.
+def compact_batches(spark: SparkSession, silver: DataFrame, table_root: str, files_per_batch: int = 1,
+                    partition: str = "exported_date") -> str:
+    """Rewrite every batch folder of a silver table into ``files_per_batch`` files; returns the new version's path.
 
     One job rewrites all batches (rows of a batch are spread over
-    ``files_per_batch`` tasks by a hash salt), writing into a hidden incoming
-    folder; each batch folder is then swapped in by renaming, so a reader of a
-    folder sees the old files or the new ones, never a mix.  Rows are copied
-    unchanged (nulls, duplicates and text bytes included); the replaced files
-    are kept under ``_superseded`` for a retention job.
+    ``files_per_batch`` tasks by a hash salt) into a new version of the table
+    below ``table_root``.  Its commit marker publishes all folders in one step,
+    so readers of the latest version see the old files or the new ones, also
+    after a crash.  Rows are copied unchanged, with nulls and duplicates.
     """
-    from tidepool.session import list_dir
-    import uuid
-    df = spark.read.schema(schema).parquet(silver_root)
-    incoming = f"{silver_root}/_incoming/{uuid.uuid4().hex}"
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.lit(files_per_batch))
-    (df.repartition(partition, salt.alias("_salt")) if files_per_batch > 1 else df.repartition(partition)) \
-        .write.mode("errorifexists").partitionBy(partition).parquet(incoming)
-    swapped = []
-    for name in list_dir(spark, incoming):
-        if name.startswith(f"{partition}="):
-            sinks._swap_in(spark, f"{incoming}/{name}", f"{silver_root}/{name}")
-            swapped.append(name)
-    return swapped
+    salt = F.pmod(F.xxhash64(*silver.columns), F.lit(files_per_batch))
+    spread = silver.repartition(partition, salt) if files_per_batch > 1 else silver.repartition(partition)
+    return sinks.write_version(spark, spread, table_root, "compacted", partition)

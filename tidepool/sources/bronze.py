@@ -76,19 +76,20 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     return with_page(lines).where(~F.col("ok")).select(*cols)
 
 
-def read_landed_json(spark: SparkSession, path: str, infer: bool = False,
-                     mode: str = "PERMISSIVE") -> DataFrame:
-    """Scan a folder of JSON-lines page files, one nested row per page.
-
-    By default the declared page schema is used, so fields missing from a
-    sparse batch are null instead of failing analysis; ``infer`` asks Spark to
-    infer the schema instead.  ``mode`` may be ``FAILFAST`` to fail on a
-    malformed line.
+def read_landed_json(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Scan a folder of JSON-lines page files: one nested row per readable page, with the folder's partition columns.
+
+    The declared page schema is used, so fields missing from a sparse batch are
+    null.  A corrupt line is no page and has no row; with ``strict`` it fails
+    the job that reads it.
     """
-    reader = spark.read.option("mode", mode)
-    if not infer:
-        reader = reader.schema(PAGE)
-    return reader.json(path)
+    pages = with_page(spark.read.text(path).withColumnRenamed("value", "body"))
+    if strict:
+        corrupt = F.raise_error(F.concat(F.lit("corrupt landed line: "), F.substring("body", 1, 80)))
+        pages = pages.withColumn("page", F.when(F.col("ok"), F.col("page")).otherwise(corrupt.cast(PAGE)))
+    else:
+        pages = pages.where("ok")
+    return pages.select("page.*", *[c for c in pages.columns if c not in ("body", "ok", "page")])
 
 
 def lines_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -66,10 +66,11 @@ def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: str,
     return replace_folder(spark, df, f"{root.rstrip('/')}/exported_date={batch_id}", files=files)
 
 
-def write_version(spark: SparkSession, df: DataFrame, table_root: str, label: str) -> str:
-    """Write ``df`` as a new complete version of a snapshot table; returns its path."""
+def write_version(spark: SparkSession, df: DataFrame, table_root: str, label: str, partition: str | None = None) -> str:
+    """Write ``df`` as a new complete version of a snapshot table, in folders by ``partition`` if given; returns its path."""
     path = next_version_path(spark, table_root, label)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
     return path
 
 
