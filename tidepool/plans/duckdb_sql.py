@@ -550,6 +550,18 @@ SELECT id, processed_at AS batch_id, {_parse('created_at')}::DATE AS day, author
 FROM best
 """
 
+LABELING_SAMPLE = _LATEST_POSTS + """,
+d AS (SELECT processed_at AS batch_id, id, text, sha256('1:' || id) AS draw FROM latest
+      WHERE text IS NOT NULL AND id NOT IN (SELECT post_id FROM post_labels WHERE post_id IS NOT NULL))
+SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY draw) AS rank, id, text FROM d QUALIFY rank <= 20
+"""
+
+WATCHLIST_SEARCH = rf"""
+WITH t AS (SELECT DISTINCT unnest({_HASHTAGS}) AS term FROM curated_posts),
+p AS (SELECT id, ' ' || regexp_replace(lower(text), '[^\p{{L}}\p{{N}}_]', ' ', 'g') || ' ' AS parts FROM curated_posts)
+SELECT term, id FROM t JOIN p ON contains(parts, ' ' || term || ' ')
+"""
+
 ALL = {
     "hashtag_trends": HASHTAG_TRENDS,
     "hashtag_daily_counts": HASHTAG_DAILY_COUNTS,
@@ -601,4 +613,6 @@ ALL = {
     "created_at_utc": CREATED_AT_UTC,
     "search_coverage": SEARCH_COVERAGE,
     "build_star_schema": BUILD_STAR_SCHEMA,
+    "labeling_sample": LABELING_SAMPLE,
+    "watchlist_search": WATCHLIST_SEARCH,
 }

@@ -587,3 +587,31 @@ def search_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which stretches of time successful searches covered twice, once or never."""
     ensure_utc(spark)
     return S.search_coverage(read_table(spark, tables_dir, "run_log"), latest_posts(spark, tables_dir))
+
+
+def topic_model(spark: SparkSession, tables_dir: str, k: int = 10, work_dir: str | None = None) -> DataFrame:
+    """Sort every latest post into one of ``k`` topics learnt from the texts alone.
+
+    Writes each topic's size and most telling words, and how much topics tell about words.
+    """
+    from tidepool.operators.topics import find_topics
+    topics = find_topics(latest_posts(spark, tables_dir), k)
+    work_dir = work_dir or new_work_dir(spark, "topics")
+    topics.words.coalesce(1).write.json(f"{work_dir}/topics")
+    spark.createDataFrame([(k, topics.information)], "topics int, information double").coalesce(1).write.json(f"{work_dir}/metrics")
+    return topics.posts
+
+
+def watchlist_search(spark: SparkSession, tables_dir: str, terms: DataFrame | None = None) -> DataFrame:
+    """Tag curated posts with every term (column ``term``) that they contain; by default, all hashtags without their '#'."""
+    from tidepool.functions.text import hashtags
+    from tidepool.operators.watchlist import tag_terms
+    posts = _curated_posts(spark, tables_dir)
+    if terms is None:
+        terms = posts.select(F.explode(hashtags("text")).alias("term")).distinct()
+    return tag_terms(posts, terms)
+
+
+def labeling_sample(spark: SparkSession, tables_dir: str, n: int = 20, seed: str = "1") -> DataFrame:
+    """From every batch, a repeatable random sample of posts that nobody has labeled yet."""
+    return S.labeling_sample(latest_posts(spark, tables_dir), read_table(spark, tables_dir, "post_labels", ["post_id"]), n, seed)

@@ -136,6 +136,21 @@ def user_renames(staged: DataFrame) -> DataFrame:
     return x.where(F.col("_prev").isNotNull()).drop("_prev")
 
 
+def labeling_sample(latest: DataFrame, labels: DataFrame, n: int, seed: str) -> DataFrame:
+    """Per batch, the ``n`` unlabeled posts whose seeded hash is smallest: a random sample that can be repeated.
+
+    A post's draw depends on nothing but the seed and its id, so the sample is
+    the same however rows are divided, and a larger one keeps a smaller one's.
+    Spark cuts every task's rows to ``n`` a batch before it shuffles them.
+    """
+    labeled = labels.select(F.col("post_id").alias("id"))
+    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id")), 256)
+    rows = latest.where(F.col("text").isNotNull()).join(labeled, "id", "left_anti").select(
+        F.col("processed_at").alias("batch_id"), "id", "text", draw.alias("draw"))
+    order = Window.partitionBy("batch_id").orderBy("draw", "id")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("batch_id", "rank", "id", "text")
+
+
 def curated_lag(latest: DataFrame, curated: DataFrame) -> DataFrame:
     """Ids whose newest staged version the warehouse lacks or holds in an older version."""
     c = curated.select(F.col("id"), F.col("processed_at").alias("curated_processed_at"),
