@@ -23,17 +23,20 @@ class CorruptLineError(RuntimeError):
     """Raised in strict mode when a landed line is not a readable page."""
 
 
-def readable(body: Column | str) -> Column:
-    """True when ``body`` (after outer white space) is exactly one JSON object.
+def _sealed(body: Column) -> Column:
+    """``body`` and its own hash, parsed together as an array.
 
-    The parser stops after the first value of a text.  Wrapped in an array and
-    as a member, a body with anything after its first value no longer parses.
+    The parser stops after the first value of a text.  If the hash is the second
+    element, nothing but one value can stand before it.
     """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body), F.lit("]")))
+
+
+def readable(body: Column | str) -> Column:
+    """True when ``body`` (after outer white space) is exactly one JSON object."""
     body = F.col(body) if isinstance(body, str) else body
-    trimmed = F.btrim(body, F.lit(JSON_BLANKS))
-    wrapped = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
-               & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
-    return F.coalesce(wrapped & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    whole = F.try_variant_get(_sealed(body), "$[1]", "bigint") == F.xxhash64(body)
+    return F.coalesce(whole & F.ltrim(body, F.lit(JSON_BLANKS)).startswith("{"), F.lit(False))
 
 
 def with_page(lines: DataFrame, keep_variant: bool = False) -> DataFrame:
@@ -50,7 +53,7 @@ def with_page(lines: DataFrame, keep_variant: bool = False) -> DataFrame:
     out = lines.withColumn("ok", readable("body"))
     out = out.withColumn("page", F.when(F.col("ok"), F.from_json(F.col("body"), PAGE)))
     if keep_variant:
-        out = out.withColumn("_v", F.try_parse_json("body"))
+        out = out.withColumn("_v", F.try_variant_get(_sealed(F.col("body")), "$[0]", "variant"))
     return out
 
 
