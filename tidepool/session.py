@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Whether a query's shuffle files are removed as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "tidepool",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -111,8 +115,16 @@ def write_and_read(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write a frame as a table in the shared work folder and read it back.
 
     Cuts the lineage: a lost executor rereads the table instead of redoing
-    the work.  Returns the table and its folder, for ``remove_own``.
+    the work.  The write's shuffle files are of no use afterwards and go at
+    once, not only when the driver happens to collect garbage.  Returns the
+    table and its folder, for ``remove_own``.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path), path
