@@ -13,7 +13,8 @@ import re
 import struct
 from functools import lru_cache
 
-MAX_CACHED_WORDS = 1_500_000
+#: What a worker remembers of encoded words, in bytes, and what each takes besides its text and ids.
+MEMORY, ENTRY = 200_000_000, 180
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -39,6 +40,7 @@ class KnownWords(dict):
         super().__init__()
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
         self.inner: dict[str, bytes] = {}
+        self.size = 0
         # How the tokenizer spells each letter, and a space before one, for its merges.
         self.spelling = {c: self._spelled(chr(c)) for c in range(256) if re.match(f"[{LETTERS}]", chr(c))}
         self.space = self._spelled(" a").removesuffix(self._spelled("a"))
@@ -58,6 +60,7 @@ class KnownWords(dict):
         ids = self.inner.get(part)
         if ids is None:
             ids = self.inner[part] = self._letters(part, "") if part[0].isalpha() else self._full(part)
+            self.size += ENTRY + len(part) + len(ids)
         return ids
 
     def __missing__(self, word: str) -> bytes:
@@ -72,8 +75,14 @@ class KnownWords(dict):
             else:
                 ids = self._letters(word, self.space) if word[0].isalpha() else self._full(" " + word)
         self[word] = ids
+        self.size += ENTRY + len(word) + len(ids)
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.inner.clear()
+        self.size = 0
+
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file; ids come as little-endian unsigned 32-bit integers."""
@@ -99,9 +108,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        if len(self.known) + len(self.known.inner) > MAX_CACHED_WORDS:
-            self.known.clear()
-            self.known.inner.clear()
+        if self.known.size > MEMORY:
+            self.known.forget()
         return [self._one(t or "") for t in texts]
 
 
