@@ -164,6 +164,16 @@ def test_chat_turns(spark):
     assert got[2]["turns_sha256"] == hashlib.sha256(b"a\nb\nx\n").hexdigest() and got[None]["loss_chars"] == 0
     assert chat_format.format_conversations(frame.limit(0)).count() == 0
 
+    calls = []
+
+    def counted(messages, add_generation_prompt=False):
+        calls.append(len(messages))
+        return chat_format.marked_turns(messages, add_generation_prompt)
+    long = [("user" if i % 2 == 0 else "assistant", f"text {i}") for i in range(100)]
+    full = chat_format.marked_turns(long)
+    learnt = [full[a:b] for _, _, a, b, _ in chat_format.turn_spans(long, counted) if a is not None]
+    assert learnt == [t for r, t in long if r == "assistant"] and len(calls) == 103
+
     def forgetful(messages, add_generation_prompt=False):  # shows only the last turn
         return "".join(messages[-1]) if messages else ""
     assert [s[-1] for s in chat_format.turn_spans([("u", "a"), ("u", "b")], forgetful)] == [False, True]
@@ -184,6 +194,15 @@ def test_url_rules_are_mined(spark):
     assert (got[999], got[1000]) == ("block", "allow")
 
 
+def test_deep_paths_are_mined_as_one(spark):
+    """Thirty segments that always come together would make a billion combinations."""
+    deep = "/".join(f"level{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(30))
+    rows = [(i, f"http://s.com/{'de' if i % 2 else 'fr'}/{deep if i % 2 else 'x'}/{i}") for i in range(50)]
+    rows += [(100, f"http://x.net/{deep}"), (101, "http://x.net/fr/1"), (102, "http://x.net/levela")]
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert [got[i] for i in (100, 101, 102, 1)] == ["block", "allow", "block", "block"]
+
+
 def test_simhash(docs, none):
     got = {r["doc_id"]: r["fingerprint"] for r in simhash.fingerprints(docs).collect()}
     assert len(got) == len(TEXTS) and got[5] == got[7] and got[0] == got[1] == got[2]
@@ -222,18 +241,43 @@ def test_quality_model_on_held_out_labels(spark, data_dir):
     assert share[True] > 0.95 and share[False] < 0.15
 
 
+def test_means_are_shrunk_by_how_much_groups_differ_within_their_site(spark):
+    # Two sites far apart, whose own paths hardly differ: a sparse path follows its site.
+    rows = [(100, 90.0, 90 * 0.9, 0.9), (100, 92.0, 92 * 0.92, 0.9), (1, 0.0, 0.0, 0.9), (100, 10.0, 1.0, 0.1), (100, 8.0, 0.64, 0.1)]
+    groups = spark.createDataFrame([(n, s, q + n * 0.01, c, c, 201 if c > 0.5 else 200) for n, s, q, c in rows],
+                                   "n long, sum_p double, sum_p2 double, center double, raw_center double, center_n long")
+    inside = sum(q + n * 0.01 - s * s / n for n, s, q, _ in rows) / sum(n - 1 for n, *_ in rows)
+    beyond = [(s / n - c) ** 2 - inside * (1 / n - 1 / (201 if c > 0.5 else 200)) for n, s, _, c in rows]
+    worth = inside / max(np.mean(beyond), inside * 1e-4)
+    got = [r[0] for r in groups.select(quality_model._shrunk(groups)).collect()]
+    assert np.allclose(got, [(s + worth * c) / (n + worth) for n, s, _, c in rows])
+
+
 def test_quality_model_without_labels(spark, docs, none):
     labels = spark.createDataFrame([(1, None, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
     assert quality_model.score_quality(docs, labels).count() == len(TEXTS) + 1
     assert quality_model.score_quality(none, labels).count() == 0
 
 
-def test_mix_stays_within_a_block_of_every_share(spark, docs, none):
-    parts = mixing.whole_parts({"a": 0.5, "b": 0.3, "c": 0.19, None: 0.01}, 100)
-    seen = Counter()
-    for source, _, slot, release, deadline in mixing.fair_period(parts):
-        seen[source] += 1
-        assert release <= slot < deadline and all(abs(seen[s] - parts[s] * (slot + 1) / 100) < 1 for s in parts)
+@pytest.mark.parametrize("n", [1, 2, 20, 300])
+def test_mix_stays_near_every_target_weight(n):
+    """At every slot of a long mix, each source has its exact share of blocks, but for less than 1.7."""
+    weights = dict(enumerate(np.random.default_rng(n).pareto(1, n) + 0.01))
+    weights[0] = sum(weights.values())  # one source has half of all
+    paths, slots = mixing.turn_tree(weights), 30_000
+    share = np.array(list(weights.values())) / sum(weights.values())
+    taken = np.full(slots, -1)
+    for s, path in paths.items():
+        for k in range(mixing.blocks_before(slots, path)):
+            slot = mixing.slot_of(k, path)
+            assert taken[slot] == -1
+            taken[slot] = s
+    assert (taken >= 0).all()
+    for s in weights:
+        assert np.abs(np.cumsum(taken == s) - share[s] * np.arange(1, slots + 1)).max() < 1.7
+
+
+def test_mix_follows_two_sources(spark, docs, none):
     rows = [(i, "ab"[i % 4 == 0], "x") for i in range(4000)]
     placed = mixing.mix_positions(spark.createDataFrame(rows, "doc_id long, source string, slot string"), {"a": 1, "b": 1}).toPandas()
     assert len(placed) == 4000 and placed.position.is_unique
@@ -283,11 +327,27 @@ def test_line_dedup_compares_whole_lines(spark):
     assert got == dict(enumerate([*lines, ""]))
 
 
+@pytest.mark.parametrize("n_chars, edits", [(34, 1), (240, 5)])
+def test_line_dedup_finds_nearly_all_edited_lines(spark, n_chars, edits):
+    """Of pairs that are just similar enough, short or long, at least nine tenths meet in a band."""
+    rng = np.random.default_rng(n_chars)
+    pairs = []
+    for _ in range(400):
+        line = rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n_chars)
+        copy = line.copy()
+        copy[[*range(0, 3), *range(60, 240, 45)][1:edits + 1]] = "0"
+        pairs.append(("".join(line), "".join(copy)))
+    frame = spark.createDataFrame([(i, "\n".join(p)) for i, p in enumerate(pairs)], "doc_id long, text string")
+    sets = [[{x[i:i + 5] for i in range(len(x) - 4)} for x in p] for p in pairs]
+    near = [i for i, (a, b) in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)]
+    removed = {r["doc_id"] for r in line_dedup.deduplicated_texts(frame).where("n_removed = 1").collect()}
+    assert len(near) > 350 and removed <= set(near) and len(removed) >= 0.9 * len(near)
+
+
 def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
     """Many variants of one line in a single list: similar ones need not stand side by side."""
     monkeypatch.setattr(line_dedup, "BANDS", 1)
     monkeypatch.setattr(line_dedup, "BAND_ROWS", 1)
-    seed = (0x9E3779B97F4A7C15) % (1 << 63)
     rng = np.random.default_rng(7)
     lines = []
     for _ in range(150):
@@ -296,9 +356,10 @@ def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
             w[at] = f"{rng.integers(1000):03d}"
         lines.append("".join(w))
     frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    hashed = frame.select("text", F.xxhash64("text").alias("id"), line_dedup._shingles(F.col("text")).alias("set")).collect()
+    hashed = frame.select("text", F.xxhash64("text").alias("id"), line_dedup._shingles(F.col("text")).alias("set"))
+    hashed = hashed.withColumn("least", F.array_min(F.transform("set", lambda h: line_dedup._reordered(h, 0)))).collect()
     sets = {r["id"]: set(r["set"]) for r in hashed}
-    band = {i: min(h ^ seed for h in s) for i, s in sets.items()}
+    band = {r["id"]: r["least"] for r in hashed}
     least = {i: i for i in sets}
     links = [(a, b) for a, b in combinations(sets, 2) if band[a] == band[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
     for _ in sets:

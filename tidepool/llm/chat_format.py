@@ -53,9 +53,10 @@ def turn_spans(messages: list[tuple[str, str]], render: Callable) -> Iterator[tu
 
     The loss covers an assistant's text: it starts where the output would
     stand if the assistant were asked to speak, and ends before what the
-    template adds after an empty answer.
+    template adds after an empty answer.  Both are rendered once and looked for
+    in later turns; only a turn without them needs them rendered anew.
     """
-    before = render([])
+    before, prompt, tail = render([]), "", ""
     for i, (role, _) in enumerate(messages):
         after = render(messages[:i + 1])
         if not after.startswith(before):
@@ -64,10 +65,16 @@ def turn_spans(messages: list[tuple[str, str]], render: Callable) -> Iterator[tu
             continue
         loss_start = loss_end = None
         if role == "assistant":
-            asked, silent = render(messages[:i], True), render([*messages[:i], (role, "")])
-            tail = silent[len(asked):]
-            if silent.startswith(asked) and after.startswith(asked) and after.endswith(tail):
-                loss_start, loss_end = len(asked), len(after) - len(tail)
+            room = len(after) - len(before) - len(prompt) - len(tail)
+            if not (prompt and tail and room >= 0 and after.startswith(prompt, len(before)) and after.endswith(tail)):
+                asked, silent = render(messages[:i], True), render([*messages[:i], (role, "")])
+                known = asked.startswith(before) and silent.startswith(asked) and after.startswith(asked)
+                prompt, tail = (asked[len(before):], silent[len(asked):]) if known else ("", "")
+                known = known and after.endswith(tail)
+            else:
+                known = True
+            if known:
+                loss_start, loss_end = len(before) + len(prompt), len(after) - len(tail)
         yield after[len(before):], len(before), loss_start, loss_end, False
         before = after
 

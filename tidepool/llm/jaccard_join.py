@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.similar_sets import keep_wanted, parity_bits, shared_lists, similar_classes
-from tidepool.session import write_and_read
+from tidepool.session import remove_own, write_and_read
 
 WORDS = 5
 PERCENT = 80
@@ -143,9 +143,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        found, _ = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set binary"), "shingle-sets")
+        found, path = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set binary"), "shingle-sets")
         x, y = found.select(F.col("id").alias("a"), F.col("set").alias("x")), found.select(F.col("id").alias("b"), F.col("set").alias("y"))
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct()
+        links, _ = write_and_read(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct(),
+                                  "links")
+        remove_own(spark, path)
+        return links
 
     classes = similar_classes(shared_lists(lists), _may_match, verify, once.select(F.col("doc_id").alias("id"), "bits").distinct(), _max_differing)
     ids = own.join(classes, F.col("id") == F.col("vertex"), "left").select("key", F.coalesce("component", "id").alias("component_id"))

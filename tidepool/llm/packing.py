@@ -7,6 +7,9 @@ next.  Pieces are packed longest first, within partitions dealt by a hash.  Each
 partition leaves a few part-filled sequences, so partitions are large and their
 number follows the input.
 
+If documents have a ``place``, sequences follow it: each stretch of pieces is packed
+longest first, into sequences still open from earlier stretches or new ones.
+
 Every row is a document of its own, whether its doc_id is null or repeated.
 """
 
@@ -17,7 +20,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.tokenize import text_slices, word_encoder
@@ -25,35 +28,36 @@ from tidepool.session import write_and_read
 
 SEQUENCE = 2048
 PIECES_PER_TASK = 500_000
+STRETCH = 2000
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, end_id: int = 0,
-                  keep_ids: bool = True) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 and ids of every document's pieces.
+                  keep_ids: bool = True, place: Column | None = None) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32, ids and place of every document's pieces.
 
     A document is the ids of its whole text, then ``end_id``; only one longer
     than ``length`` is cut.  A null text has only ``end_id``.  ``ids`` are
     little-endian unsigned 32-bit integers, left null without ``keep_ids``.
     Columns other than doc_id and text are ignored.
     """
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "place"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
 
     def run(batches):
         encode, end = word_encoder(tokenizer_file).encode, np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            doc_ids, texts, places = (c.to_pylist() for c in batch.columns)
             for s in text_slices(texts):
                 rows = []
-                for doc_id, ids in zip(doc_ids[s], encode(texts[s]), strict=True):
+                for doc_id, ids, at_place in zip(doc_ids[s], encode(texts[s]), places[s], strict=True):
                     ids += end
                     for i, at in enumerate(range(0, len(ids), 4 * length)):
                         cut = ids[at:at + 4 * length]
-                        rows.append((doc_id, i, at // 4, len(cut) // 4, zlib.crc32(cut), cut if keep_ids else None))
+                        rows.append((doc_id, i, at // 4, len(cut) // 4, zlib.crc32(cut), cut if keep_ids else None, at_place))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"))
+    return (docs.select(F.col("doc_id").cast("long"), "text", (F.lit(None) if place is None else place).cast("long").alias("place"))
+            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, place long"))
 
 
 class SumOfSquares:
@@ -89,31 +93,40 @@ class SumOfSquares:
         return sequence, level
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
+def pack(pieces: DataFrame, size: int = SEQUENCE, in_order: bool = False) -> DataFrame:
     """``row``, ``sequence_id`` and ``offset``: where each piece lies, no sequence over ``size``.
 
     ``pieces`` has ``row``, which no other piece has, and ``length`` (1 to
     ``size``).  Within a sequence, pieces follow each other from 0 without gaps.
     Full pieces are sequences of their own.  An empty table gives an empty
-    result.
+    result.  With ``in_order``, sequences are numbered along the pieces' ``place``.
     """
     def run(batches):
         from pyspark import TaskContext
         first, packer = TaskContext.get().partitionId() << 40, SumOfSquares(size)
         for batch in batches:
-            placed = np.array([packer.place(n) for n in batch.column(1).to_pylist()], dtype=np.int64).reshape(-1, 2)
+            lengths, placed = batch.column(1).to_numpy(), np.zeros((batch.num_rows, 2), dtype=np.int64)
+            for at in range(0, len(lengths), STRETCH):
+                longest_first = at + np.argsort(-lengths[at:at + STRETCH], kind="stable")
+                placed[longest_first] = [packer.place(n) for n in lengths[longest_first].tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(placed[:, 0] + first), pa.array(placed[:, 1])],
                                              ["row", "sequence_id", "offset"])
 
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
-    dealt = (pieces.select("row", "length").repartition(tasks, F.xxhash64("row"))
-             .sortWithinPartitions(F.desc("length"), "row"))
+    if in_order:
+        dealt = pieces.select("row", "length", "place").repartitionByRange(tasks, "place", "row").sortWithinPartitions("place", "row")
+    else:
+        dealt = (pieces.select("row", "length").repartition(tasks, F.xxhash64("row"))
+                 .sortWithinPartitions(F.desc("length"), "row"))
     return dealt.mapInArrow(run, "row long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True) -> DataFrame:
-    """Every piece of every document with its place: ``cut_documents`` and ``pack`` together."""
-    cut = cut_documents(docs, tokenizer_file, keep_ids=keep_ids)
+def pack_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True, place: Column | None = None) -> DataFrame:
+    """Every piece of every document with its sequence: ``cut_documents`` and ``pack`` together.
+
+    ``place`` gives each document's place in an order that the sequences should follow.
+    """
+    cut = cut_documents(docs, tokenizer_file, keep_ids=keep_ids, place=place)
     pieces, _ = write_and_read(cut.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    return (pieces.join(pack(pieces), "row")
+    return (pieces.join(pack(pieces, in_order=place is not None), "row")
             .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids))

@@ -106,19 +106,22 @@ def document_probability(docs: DataFrame, models: list[tuple[float, dict[str, fl
     return d.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in d.schema.fields[:-1]) + ", p double")
 
 
-def _shrunk(groups: DataFrame, towards: Column, strength: float) -> Column:
-    return (F.col("sum_p") + strength * towards) / (F.col("n") + strength)
-
-
-def _strength(groups: DataFrame) -> float:
-    """How many documents the prior is worth: the less groups differ beyond chance, the more."""
-    m = groups.agg(F.sum("sum_p"), F.sum("sum_p2"), F.sum("n"), F.avg(F.col("sum_p") / F.col("n")),
-                   F.var_pop(F.col("sum_p") / F.col("n")), F.avg(1 / F.col("n"))).first()
-    if not m[2]:
-        return 1.0
-    within = max(m[1] / m[2] - (m[0] / m[2]) ** 2, 1e-6)
-    between = max((m[4] or 0.0) - within * m[5], within * 1e-4)
-    return within / between
+def _shrunk(groups: DataFrame) -> Column:
+    """Each group's mean, drawn towards the ``center`` of the larger group it belongs to.
+
+    ``groups`` has ``n``, ``sum_p`` and ``sum_p2`` of its documents, and
+    ``center``, ``raw_center`` and ``center_n``: the larger group's shrunk mean,
+    plain mean and size.  The center
+    counts as many documents as the groups' own differences around it leave
+    unexplained: the less groups differ beyond chance, the more.
+    """
+    mean, n = F.col("sum_p") / F.col("n"), F.col("n")
+    inside = groups.agg(F.sum(F.col("sum_p2") - F.col("sum_p") * mean), F.sum(n - 1)).first()
+    within = max((inside[0] or 0.0) / max(inside[1] or 0, 1), 1e-6)
+    # A group that is all of the larger one says nothing of how groups differ.
+    beyond = (mean - F.col("raw_center")) ** 2 - within * (1 / n - 1 / F.col("center_n"))
+    between = max(groups.where(n < F.col("center_n")).agg(F.avg(beyond)).first()[0] or 0.0, within * 1e-4)
+    return (F.col("sum_p") + within / between * F.col("center")) / (n + within / between)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
@@ -139,10 +142,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path
     sums = [F.count(F.lit(1)).alias("n"), F.sum("p").alias("sum_p"), F.sum(F.col("p") ** 2).alias("sum_p2")]
     paths, _ = write_and_read(scored.groupBy("site", "path").agg(*sums), "quality-paths")
     sites = paths.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "sum_p", "sum_p2")])
-    total = sites.agg(F.sum("sum_p") / F.sum("n")).first()[0] or 0.5
-    sites = sites.select(F.col("site").alias("s"), _shrunk(sites, F.lit(total), _strength(sites)).alias("site_p"))
-    paths = (paths.join(sites, F.col("site").eqNullSafe(F.col("s")))
-             .select("s", F.col("path").alias("q"), "site_p", _shrunk(paths, F.col("site_p"), _strength(paths)).alias("path_p")))
+    total, n = sites.agg(F.sum("sum_p") / F.sum("n"), F.sum("n")).first()
+    total = 0.5 if total is None else total
+    sites = sites.withColumns({"center": F.lit(total), "raw_center": F.lit(total), "center_n": F.lit(n or 1)})
+    sites = sites.select(F.col("site").alias("s"), _shrunk(sites).alias("site_p"), (F.col("sum_p") / F.col("n")).alias("raw_center"),
+                         F.col("n").alias("center_n"))
+    paths = paths.join(sites, F.col("site").eqNullSafe(F.col("s"))).withColumn("center", F.col("site_p"))
+    paths = paths.select("s", F.col("path").alias("q"), "site_p", _shrunk(paths).alias("path_p"))
 
     def logit(p):
         p = F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.components import components
-from tidepool.session import write_and_read
+from tidepool.session import remove_own, write_and_read
 
 FILTER_SLOTS = 1 << 20
 PARITY_BITS = 256
@@ -105,8 +105,10 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
         return (shared.select("token", "x").join(classes, F.col("x.id") == F.col("vertex"), "left")
                 .select("token", "x", F.coalesce("component", F.col("x.id")).alias("class")))
 
-    tried, _ = write_and_read(ordered(shared.where(F.col("y").isNotNull() & may_match("x", "y"))), "pairs")
-    classes = components(write_and_read(verify(tried), "links")[0])
+    tried, tried_path = write_and_read(ordered(shared.where(F.col("y").isNotNull() & may_match("x", "y"))), "pairs")
+    links, links_path = write_and_read(verify(tried), "links")
+    classes = components(links)
+    remove_own(shared.sparkSession, links_path)
     known = with_class(classes)
     mixed = known.groupBy("token", "class").count().groupBy("token").agg(
         F.count(F.lit(1)).alias("classes"), F.max(F.struct("count", "class"))["class"].alias("largest"))
@@ -118,6 +120,8 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
     rest = known.select("token", "x", "class").join(
         others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y")
         & (differing_bits(F.col("x.bits"), F.col("y.bits")) <= max_differing("x", "y")))
-    new, _ = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
+    new, new_path = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
+    remove_own(shared.sparkSession, tried_path)
     late, _ = write_and_read(verify(new), "links")
+    remove_own(shared.sparkSession, new_path)
     return joined_classes(classes, late) if late.limit(1).count() else classes

@@ -57,18 +57,33 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_block_rules(examples: DataFrame) -> DataFrame:
-    """``rule_id``, ``tokens``: token combinations that go with blocked URLs.
+    """``rule_id``, ``n``, ``item``, ``token``: token combinations that go with blocked URLs.
+
+    A rule matches a URL that has a token of each of its ``n`` items.
 
     ``examples`` has ``tokens`` and ``verdict``.  Support and confidence prune
-    the rules, so their number is bounded by the two thresholds and not by the
-    table.
+    the rules.  Tokens that only ever come together, such as the segments of a
+    deep path, are mined as one item: apart, n of them would make 2^n combinations,
+    all with the same support and confidence, of which a URL needs to match one.
     """
     blocked = "verdict:block"
-    items = examples.select(F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(blocked)))
-                            .otherwise(F.col("tokens")).alias("items"))
+    # A token set's copies lie in the same sets of others, so each is looked at once.
+    sets = examples.select(F.xxhash64("tokens").alias("h"), "tokens").distinct()
+    seen = (sets.select("h", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x"), F.bit_xor(F.xxhash64("h")).alias("y")))
+    together, _ = write_and_read(seen.groupBy("n", "x", "y").agg(F.sort_array(F.collect_list("token")).alias("all"))
+                                 .select(F.col("all")[0].alias("token"), "all"), "url-tokens")
+    # Of each such group, the first token stands for all.
+    first = (sets.select("h", F.explode("tokens").alias("token")).join(together.select("token"), "token", "left_semi")
+             .groupBy("h").agg(F.collect_list("token").alias("few")))
+    examples = examples.select(F.xxhash64("tokens").alias("h"), "verdict").join(first, "h")
+    items = examples.select(F.when(F.col("verdict") == "block", F.array_append("few", F.lit(blocked)))
+                            .otherwise(F.col("few")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(items)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(blocked)))
-    return rules.select(F.xxhash64(F.sort_array("antecedent")).alias("rule_id"), F.col("antecedent").alias("tokens"))
+    rules = rules.select(F.xxhash64(F.sort_array("antecedent")).alias("rule_id"), F.size("antecedent").alias("n"),
+                         F.explode("antecedent").alias("item"))
+    return rules.join(together, F.col("item") == F.col("token")).select("rule_id", "n", "item", F.explode("all").alias("token"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = HOST_RULES) -> DataFrame:
@@ -81,15 +96,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = HOST_RULES)
     d = pages.select("page_id", host.alias("host"), path.alias("path"))
     d = d.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
     d = d.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined, _ = write_and_read(mine_block_rules(
+    index, _ = write_and_read(mine_block_rules(
         d.where(F.col("listed").isNotNull()).select("tokens", F.col("listed.verdict").alias("verdict"))), "url-rules")
-    index = mined.select("rule_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     # URLs with the same tokens are matched once.
     sets = d.where(F.col("listed").isNull()).select(F.xxhash64("tokens").alias("set_id"), "tokens").distinct()
     matched = (sets.select("set_id", F.explode("tokens").alias("token")).join(index, "token")
-               .groupBy("set_id", "rule_id", "n").count().where(F.col("count") == F.col("n"))
+               .select("set_id", "rule_id", "n", "item").distinct().groupBy("set_id", "rule_id", "n").count().where(F.col("count") == F.col("n"))
                .groupBy("set_id").agg(F.count(F.lit(1)).alias("n_mined_rules")))
-    d = d.withColumn("set_id", F.when(F.col("listed").isNull(), F.xxhash64("tokens"))).join(matched, "set_id", "left")
+    # Listed pages have a key too: null ones would all meet in one task.
+    d = d.withColumn("set_id", F.xxhash64("tokens")).join(matched, "set_id", "left")
+    d = d.withColumn("n_mined_rules", F.when(F.col("listed").isNull(), F.col("n_mined_rules")))
     return d.select("page_id", "host", "path", F.col("listed.rule").alias("rule"),
                     F.coalesce("listed.verdict", F.when(F.col("n_mined_rules") > 0, "block").otherwise("allow")).alias("verdict"),
                     F.coalesce("n_mined_rules", F.lit(0)).alias("n_mined_rules"))
