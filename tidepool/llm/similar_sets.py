@@ -46,16 +46,16 @@ def parity_bits(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def parity_of(hash_column: str) -> Column:
+def parity_of(hash_column: str, n_bits: int = PARITY_BITS) -> Column:
     """An aggregate of a set's hashes, one a row, to the like of ``parity_bits`` without leaving Spark's expressions."""
-    word = F.pmod(F.shiftright(hash_column, 6), F.lit(PARITY_BITS // 64))
+    word = F.pmod(F.shiftright(hash_column, 6), F.lit(n_bits // 64))
     bit = F.expr(f"shiftleft(1L, cast({hash_column} & 63 as int))")
-    return F.array(*[F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))) for w in range(PARITY_BITS // 64)])
+    return F.array(*[F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))) for w in range(n_bits // 64)])
 
 
-def differing_bits(a: Column, b: Column) -> Column:
+def differing_bits(a: Column, b: Column, n_bits: int = PARITY_BITS) -> Column:
     """In how many places two results of ``parity_bits`` differ."""
-    return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY_BITS // 64)])
+    return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(n_bits // 64)])
 
 
 def shared_lists(lists: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
                     verify: Callable[[DataFrame], DataFrame], bits: DataFrame,
-                    max_differing: Callable[[str, str], Column]) -> DataFrame:
+                    max_differing: Callable[[str, str], Column], n_bits: int = PARITY_BITS) -> DataFrame:
     """``vertex``, ``component`` for every set similar to some other one.
 
     ``shared`` comes from ``shared_lists``.  ``may_match`` gives, for the aliases
     of two members, the cheap condition that every similar pair meets.
     ``verify`` returns those of the pairs ``a``, ``b`` (a < b) that are similar.
 
-    ``bits`` has ``id`` and the ``parity_bits`` of its set.  All pairs across a
+    ``bits`` has ``id`` and ``n_bits`` bits of its set like ``parity_bits``: sets much larger than that all look alike.  All pairs across a
     list's classes are compared in the end, but for those whose bits differ in
     more than ``max_differing`` places, given the aliases of two members.
     """
@@ -119,7 +119,7 @@ def similar_classes(shared: DataFrame, may_match: Callable[[str, str], Column],
         F.col("token").alias("t"), F.col("x").alias("y"), F.col("class").alias("c"))
     rest = known.select("token", "x", "class").join(
         others, (F.col("token") == F.col("t")) & (F.col("class") != F.col("c")) & may_match("x", "y")
-        & (differing_bits(F.col("x.bits"), F.col("y.bits")) <= max_differing("x", "y")))
+        & (differing_bits(F.col("x.bits"), F.col("y.bits"), n_bits) <= max_differing("x", "y")))
     new, new_path = write_and_read(ordered(rest).join(tried, ["a", "b"], "left_anti"), "pairs")
     remove_own(shared.sparkSession, tried_path)
     late, _ = write_and_read(verify(new), "links")
