@@ -310,10 +310,13 @@ def test_mix_takes_any_number_of_sources(spark):
 
 def test_line_dedup(docs, none):
     out = line_dedup.dedup_lines(docs)
-    got = {r["doc_id"]: r["text"] for r in out.collect()}
-    assert out.columns == docs.columns and out.count() == docs.count()
+    rows = out.collect()
+    got = {r["doc_id"]: r["text"] for r in rows}
+    assert out.columns == docs.columns and len(rows) == docs.count()
     assert got[0] is None and got[2] == TEXTS[2] and got[9].count("same line of text here") == 1
-    assert got[10] == "another" and got[5] == TEXTS[5] and got[6] == got[7] == got[15] == "" and got[8] == TEXTS[8]
+    # Of the repeated row's line, one stays.
+    assert sorted(r["text"] for r in rows if r["doc_id"] == 5) == ["", TEXTS[5]]
+    assert got[10] == "another" and got[6] == got[7] == got[15] == "" and got[8] == TEXTS[8]
     assert line_dedup.dedup_lines(none).count() == 0
 
 
@@ -355,11 +358,10 @@ def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
         for at in rng.choice(66, rng.integers(2, 5), replace=False):
             w[at] = f"{rng.integers(1000):03d}"
         lines.append("".join(w))
-    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    hashed = frame.select("text", F.xxhash64("text").alias("id"), line_dedup._shingles(F.col("text")).alias("set"))
-    hashed = hashed.withColumn("least", F.array_min(F.transform("set", lambda h: line_dedup._reordered(h, 0)))).collect()
-    sets = {r["id"]: set(r["set"]) for r in hashed}
-    band = {r["id"]: r["least"] for r in hashed}
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, line string")
+    ids = [r["id"] for r in frame.orderBy("doc_id").select(F.xxhash64("line").alias("id")).collect()]
+    band = dict(zip(ids, line_dedup.minima(*line_dedup.shingle_sets(lines), 1)[0], strict=True))
+    sets = {i: {x[at:at + 5] for at in range(len(x) - 4)} for i, x in zip(ids, lines, strict=True)}
     least = {i: i for i in sets}
     links = [(a, b) for a, b in combinations(sets, 2) if band[a] == band[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
     for _ in sets:
@@ -367,3 +369,15 @@ def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
             least[a] = least[b] = min(least[a], least[b])
     got = {r["vertex"]: r["component"] for r in line_dedup.line_classes(frame).collect()}
     assert {i: got.get(i, i) for i in sets} == least and 1 < len(set(least.values())) < len(sets)
+
+
+def test_line_dedup_takes_lines_of_any_length(spark):
+    """Short lines only on demand; a line longer than what is hashed at once has the same set as in one piece."""
+    frame = spark.createDataFrame([(1, "yes\nno\n\nyes"), (2, "no\n\nnot")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in line_dedup.deduplicated_texts(frame).collect()} == {1: 0, 2: 0}
+    got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated_texts(frame, min_chars=1).collect()}
+    assert got == {1: "yes\nno\n", 2: "\nnot"}
+    line = numbered(30_000)
+    found, begins = line_dedup.shingle_sets([line])
+    assert len(line) > 3 * line_dedup.SLICE and begins.tolist() == [0]
+    assert len(found) == len({line[i:i + 5] for i in range(len(line) - 4)})

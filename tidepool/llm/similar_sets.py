@@ -36,23 +36,16 @@ def keep_wanted(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
 
 
-def parity_bits(values: np.ndarray) -> np.ndarray:
-    """Folds a set of hashes to ``PARITY_BITS`` bits, each telling whether an odd number of them fell on it.
+def parity_bits(values: np.ndarray, n_bits: int = PARITY_BITS) -> np.ndarray:
+    """Folds a set of hashes to ``n_bits`` bits, each telling whether an odd number of them fell on it.
 
     Two sets' bits differ in no more places than the sets have elements that
     the other lacks, so many differing bits prove that sets are not similar.
     """
-    odd = np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((values % np.uint64(n_bits)).astype(np.int64), minlength=n_bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def parity_of(hash_column: str, n_bits: int = PARITY_BITS) -> Column:
-    """An aggregate of a set's hashes, one a row, to the like of ``parity_bits`` without leaving Spark's expressions."""
-    word = F.pmod(F.shiftright(hash_column, 6), F.lit(n_bits // 64))
-    bit = F.expr(f"shiftleft(1L, cast({hash_column} & 63 as int))")
-    return F.array(*[F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))) for w in range(n_bits // 64)])
-
-
 def differing_bits(a: Column, b: Column, n_bits: int = PARITY_BITS) -> Column:
     """In how many places two results of ``parity_bits`` differ."""
     return reduce(lambda n, m: n + m, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(n_bits // 64)])
