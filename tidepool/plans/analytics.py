@@ -403,3 +403,11 @@ def hashtag_trends(posts: DataFrame, k: int = 10, baseline_days: int = 7) -> Dat
     r = Window.partitionBy("day").orderBy(F.col("growth").desc(), F.col("posts").desc(), F.col("hashtag"))
     return (scored.withColumn("rank", F.row_number().over(r)).where(F.col("rank") <= k)
             .select("day", F.col("rank").cast("int"), "hashtag", "posts", "baseline", "growth"))
+
+
+def hashtag_sentiment_daily(posts: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Posts per (day, hashtag), in all and by sentiment (id, sentiment)."""
+    tagged = post_hashtags(_day(posts.select("id", "text", "created_at")))
+    felt = tagged.join(sentiments.select("id", "sentiment"), "id")
+    return felt.groupBy("day", "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.count_if(F.col("sentiment") == s).alias(s) for s in ("negative", "neutral", "positive")])

@@ -615,3 +615,33 @@ def watchlist_search(spark: SparkSession, tables_dir: str, terms: DataFrame | No
 def labeling_sample(spark: SparkSession, tables_dir: str, n: int = 20, seed: str = "1") -> DataFrame:
     """From every batch, a repeatable random sample of posts that nobody has labeled yet."""
     return S.labeling_sample(latest_posts(spark, tables_dir), read_table(spark, tables_dir, "post_labels", ["post_id"]), n, seed)
+
+
+def hashtag_sentiment_daily(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How people feel about each hashtag day by day; reports the sentiment's held-out accuracy."""
+    return A.hashtag_sentiment_daily(latest_posts(spark, tables_dir), sentiment_classifier(spark, tables_dir, work_dir))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str, searches: tuple[str, ...] = ("covid vacina", "sintomas teste positivo", "leitos da semana"),
+                  k: int = 10, work_dir: str | None = None) -> DataFrame:
+    """Index the words of curated posts, then answer free-text searches from the index, best matches first."""
+    from tidepool.operators import search
+    root = f"{work_dir or new_work_dir(spark, 'search')}/word_index"
+    search.write_word_index(_curated_posts(spark, tables_dir), root)
+    return search.ranked_search(spark, root, searches, k)
+
+
+def add_retweet_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write a new version of curated posts, widened by the retweet counts that landed pages hold."""
+    wide = S.with_retweet_counts(_curated_posts(spark, tables_dir), _lines(spark, tables_dir))
+    path = sinks.write_version(spark, wide, f"{work_dir or new_work_dir(spark, 'retweets')}/curated_posts", "retweets")
+    return spark.read.schema(wide.schema).parquet(path)
+
+
+def research_release(spark: SparkSession, tables_dir: str, secret: str, work_dir: str | None = None) -> DataFrame:
+    """Write curated posts for outside researchers, with ids, mentions and links masked under ``secret``."""
+    from tidepool.plans.release import research_release as release
+    posts = release(_curated_posts(spark, tables_dir), _curated_users(spark, tables_dir), secret)
+    path = f"{work_dir or new_work_dir(spark, 'release')}/posts"
+    posts.write.parquet(path)
+    return spark.read.schema(posts.schema).parquet(path)

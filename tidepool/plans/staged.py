@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.timefn import (batch_id_of, batch_time, day_label_of, is_batch_id, iso_with_00z,
                                        parse_created_at, range_end, range_start, readable_time, utc_offset_seconds)
 from tidepool.operators.dedup import latest_state, order_by, top1_per_key
-from tidepool.operators.flatten import extract_entity
+from tidepool.operators.flatten import extract_entity, flatten_entities
 from tidepool.schemas import POSTS, USERS, Entity
-from tidepool.sources.bronze import with_page
+from tidepool.sources.bronze import readable_pages, with_page
 
 
 def staged_rows(silver: DataFrame | None, lines: DataFrame | None, entity: Entity) -> DataFrame:
@@ -321,3 +321,17 @@ def search_coverage(run_log: DataFrame, latest: DataFrame) -> DataFrame:
              .groupBy("range_start").agg(F.sum("n").alias("posts")))
     return pieces.join(posts, "range_start", "left").select(
         "range_start", "range_end", "runs", "succeeded", F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def with_retweet_counts(posts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Curated posts with ``retweet_count`` as the landed pages have it for the very version that was merged.
+
+    Null where no page has that version or the page lacks the count.
+    """
+    fields = [*POSTS.fields, ("retweet_count", "public_metrics.retweet_count")]
+    seen = flatten_entities(readable_pages(lines), "page.data", fields, ["exported_date"])
+    merged = top1_per_key(seen, ["id", "exported_date"], [*order_by(POSTS.tie_break), F.col("retweet_count").desc_nulls_last()])
+    counts = merged.select(F.col("id").alias("_id"), "exported_date", "retweet_count")
+    posts = posts.drop("retweet_count")
+    return (posts.join(counts, (F.col("id") == F.col("_id")) & (F.col("processed_at") == F.col("exported_date")), "left")
+            .select(*posts.columns, "retweet_count"))
