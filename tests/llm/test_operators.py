@@ -381,3 +381,14 @@ def test_line_dedup_takes_lines_of_any_length(spark):
     found, begins = line_dedup.shingle_sets([line])
     assert len(line) > 3 * line_dedup.SLICE and begins.tolist() == [0]
     assert len(found) == len({line[i:i + 5] for i in range(len(line) - 4)})
+
+
+def test_line_dedup_takes_time_in_line_with_the_number_of_lines(spark):
+    # Each text is made up of one line that repeats and short ones that always stay.
+    n = 60_000
+    text = "\n".join(["the same long line once more", "ab"] * n)
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.deduplicated_texts(docs).collect()}
+    assert found[1].n_removed == n - 1
+    assert found[1].text == "the same long line once more\n" + "\n".join(["ab"] * n)
+    assert found[2].text is None and found[2].n_removed == 0
