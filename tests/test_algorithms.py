@@ -1,6 +1,7 @@
 """Graph, similarity, sketch and classifier jobs against brute-force versions."""
 
 import re
+import time
 import unicodedata
 from collections import defaultdict
 
@@ -114,6 +115,15 @@ def test_near_duplicates_against_all_pairs(spark, data_dir):
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
 
 
+def test_texts_of_posts_are_split_once(spark):
+    # Splitting long texts anew for each shingle would take minutes.
+    text = " ".join(f"w{i}" for i in range(20_000))
+    df = spark.createDataFrame([("1", text), ("2", text + " end")], "id string, text string")
+    start = time.monotonic()
+    assert [(r["id_a"], r["id_b"]) for r in similarity.near_duplicate_pairs(df).collect()] == [("1", "2")]
+    assert time.monotonic() - start < 60
+
+
 def test_sketches_within_bounds(spark, data_dir):
     posts = posts_of(spark, data_dir, "sf0.1")
     exact = {r["day"]: r["a"] for r in posts.where("created_at IS NOT NULL").groupBy(
