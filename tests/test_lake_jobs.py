@@ -105,6 +105,20 @@ def test_resume_after_crash_equals_backfill(spark, data_dir, work_dir):
     assert ok, msg
 
 
+def test_resumed_backfill_computes_staged_rows_once(spark, data_dir, work_dir, monkeypatch):
+    seen, staged = spark.sparkContext.accumulator(0), jobs.staged_posts(spark, f"{data_dir}/sf0.001")
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(jobs, "staged_posts", lambda *_: staged.mapInPandas(count, staged.schema))
+    got = jobs.resume_backfill(spark, f"{data_dir}/sf0.001", now=NOW, work_dir=work_dir)
+    assert seen.value == staged.count()
+    assert got.count() == jobs.backfill_posts(spark, f"{data_dir}/sf0.001", now=NOW).count()
+
+
 def test_export_csv_round_trip(spark, data_dir, work_dir):
     t = read_table(spark, f"{data_dir}/odd", "curated_posts")
     # Odd values made up for the test: blanks, quotes, separators, newlines, emoji, empty text.
