@@ -118,6 +118,10 @@ def test_token_store_round_trip(spark, docs, none, work_dir):
         want.append((i, start, ids))
         start += len(ids) // 4
     assert [(a, b, bytes(c)) for a, b, c in got] == want
+    digests = token_store.id_digests(token_store.read_token_store(spark, f"{work_dir}/store"))
+    assert sorted((tuple(r) for r in digests.collect()), key=lambda r: r[1]) == [(i, at, len(x) // 4, zlib.crc32(x)) for i, at, x in want]
+    # A second Python step in a task would take a worker of its own.
+    assert digests._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     token_store.write_token_store(none, f"{work_dir}/empty", BYTE_BPE)
     assert token_store.read_token_store(spark, f"{work_dir}/empty").count() == 0
 

@@ -13,8 +13,6 @@ size; a document longer than a block is a block of its own.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -206,11 +204,5 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 def id_digests(tokens: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of documents read from a store."""
-    def run(batches):
-        for batch in batches:
-            ids = batch.column(2).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return tokens.select("doc_id", "start", "ids").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Expressions, since a second Python step in a task would take a worker process of its own.
+    return tokens.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
