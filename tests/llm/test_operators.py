@@ -64,6 +64,17 @@ def test_quality_measures(docs, none):
     assert quality_rules.quality_verdicts(none).count() == 0
 
 
+def test_no_second_copy_of_texts_is_written(docs, monkeypatch):
+    """Work tables stay until the session's folder is cleared, so measures are written without the documents."""
+    written, write = [], quality_rules.write_and_read
+    monkeypatch.setattr(quality_rules, "write_and_read", lambda df, name: written.append(df.schema.simpleString()) or write(df, name))
+    kept = quality_rules.keep_good(docs)
+    verdicts = quality_rules.quality_verdicts(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in verdicts.where("kept").collect()) != []
+    assert len(written) == 2 and not any("text" in columns for columns in written)
+
+
 def test_hosts_with_few_documents_are_shrunk(spark):
     rows = [("big", i % 10 == 0) for i in range(1000)] + [("bad", i < 90) for i in range(100)] + [("new", True)]
     rates = {r["host"]: r["rate"] for r in quality_rules.host_failure_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.rows import numbered_rows
 from tidepool.session import write_and_read
 
 BLANKS = " \t\n\x0b\f\r"
@@ -53,11 +54,10 @@ def _repeated_starts(windows: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.filter(same, lambda x: x.isNotNull()))))
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """``doc`` (the whole row) with its measures beside it."""
-    d = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+def _measured(rows: DataFrame) -> DataFrame:
+    """The columns of ``rows``, of which ``doc`` is a document's whole row, with its measures beside them."""
     text = _text(F.col("doc.text"))
-    d = d.withColumns({
+    d = rows.withColumns({
         "_lines": F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""),
         "_hashes": F.transform(words(F.col("doc.text")), lambda w: F.xxhash64(w))})
     d = d.withColumn("_windows", _windows(F.col("_hashes")))
@@ -68,7 +68,7 @@ def _measured(docs: DataFrame) -> DataFrame:
     covered = F.zip_with("_starts", F.slice("_starts", 2, F.size("_starts")),
                          lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3)))
     d = d.select(
-        "doc", F.size("_hashes").cast("long").alias("n_words"),
+        *rows.columns, F.size("_hashes").cast("long").alias("n_words"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -97,9 +97,9 @@ def host_failure_rates(measured: DataFrame) -> DataFrame:
     return counts.withColumn("rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
 
 
-def _judged(docs: DataFrame, host: str, columns: list[str]) -> DataFrame:
+def _judged(rows: DataFrame, host: str, columns: list[str]) -> DataFrame:
     """``columns`` of the measured documents and ``kept``.  Texts are measured once: both uses read a table."""
-    measured, _ = write_and_read(_measured(docs).select(*columns, "failed", F.col(f"doc.`{host}`").alias("host")), "measures")
+    measured, _ = write_and_read(_measured(rows).select(*columns, "failed", F.col(f"doc.`{host}`").alias("host")), "measures")
     bad = host_failure_rates(measured).where(F.col("rate") > MAX_HOST_FAILURES).select(F.col("host").alias("bad"), F.lit(True).alias("out"))
     return (measured.join(bad, F.col("host").eqNullSafe(F.col("bad")), "left")
             .withColumn("kept", ~F.col("failed") & F.col("out").isNull()))
@@ -115,9 +115,13 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     and its host isn't one that mostly fails).
     """
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return _judged(docs, host, ["doc.doc_id", *columns]).select("doc_id", *columns, "kept")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return _judged(rows, host, ["doc.doc_id", *columns]).select("doc_id", *columns, "kept")
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` whose verdict is to keep them, columns unchanged."""
-    return _judged(docs, host, ["doc"]).where("kept").select("doc.*")
+    # Only keys are written beside the measures, not a second copy of all texts.
+    rows = numbered_rows(docs)
+    kept = _judged(rows, host, ["row"]).where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
