@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import (chat_format, jaccard_join, line_dedup, mixing, packing, quality_model, quality_rules, simhash,
-                          token_store, url_rules)
+                          similar_sets, token_store, url_rules)
 from tidepool.llm.similar_sets import parity_bits
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -113,6 +113,16 @@ def test_jaccard_finds_every_link_among_many_variants(spark):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least)) and len(set(least)) > 1
 
 
+def test_members_of_lists_are_shuffled_once(spark, monkeypatch):
+    written, write = [], similar_sets.write_and_read
+    monkeypatch.setattr(similar_sets, "write_and_read", lambda df, name: written.append(df) or write(df, name))
+    lists = spark.createDataFrame([(1, 10, 3), (1, 11, 2), (1, 12, 9), (2, 10, 3)], "token long, id long, size long")
+    got = {(r["token"], tuple(r["x"]), r["y"] and tuple(r["y"])) for r in similar_sets.shared_lists(lists).collect()}
+    assert got == {(1, (11, 2), None), (1, (10, 3), (11, 2)), (1, (12, 9), (10, 3))}
+    before_window = written[0]._jdf.queryExecution().optimizedPlan().toString().split("Window")[-1]
+    assert "struct(" not in before_window
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(6)
     for n in (0, 1, 50, 2000):
