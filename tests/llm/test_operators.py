@@ -123,6 +123,17 @@ def test_members_of_lists_are_shuffled_once(spark, monkeypatch):
     assert "struct(" not in before_window
 
 
+def test_similar_pairs_are_told_by_expressions(spark):
+    """Whole sets never go to Python workers, whose memory adds to that of their executor."""
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    sets = spark.createDataFrame([(1, list(range(9))), (2, list(range(1, 10))), (3, list(range(11)))], "id long, set array<long>")
+    found = jaccard_join.similar_pairs(pairs, sets)
+    assert {tuple(r) for r in found.collect()} == {(1, 2), (1, 3), (2, 3)}  # 8 of 10, 9 of 11, 9 of 11
+    apart = spark.createDataFrame([(1, list(range(9))), (2, list(range(2, 11))), (3, [])], "id long, set array<long>")
+    assert jaccard_join.similar_pairs(pairs, apart).count() == 0
+    assert "InArrow" not in found._jdf.queryExecution().toString()
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(6)
     for n in (0, 1, 50, 2000):

@@ -29,6 +29,8 @@ PERCENT = 80
 #: gives the same result; a shorter list only makes index lists longer.
 ORDERED = 2_000_000
 COUNTED_AT_ONCE = 4_000_000
+#: Documents whose sets a task holds at once.
+SETS_AT_ONCE = 1000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
@@ -73,37 +75,36 @@ def _prefixes(frequent):
     def run(batches):
         tokens, ranks = frequent.value
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                s = shingles(text)
-                n, key, bits = len(s), xxhash.xxh3_128_digest(s.tobytes()), parity_bits(s)
-                if len(tokens):
-                    at = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
-                    s = s[np.lexsort((s, np.where(tokens[at] == s, ranks[at], 0)))]
-                # Of two similar sets, one shares at least this share of the other.
-                needed = -(-PERCENT * n // 100)
-                rows.append((n, key, s[:n - needed + 1 if n else 0].view(np.int64), bits))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
-                 *[pa.array([r[c] for r in rows], pa.list_(pa.int64())) for c in (2, 3)]], ["doc_id", "n", "key", "first", "bits"])
+            for at in range(0, batch.num_rows, SETS_AT_ONCE):
+                part, rows = batch.slice(at, SETS_AT_ONCE), []
+                for text in part.column(1).to_pylist():
+                    s = shingles(text)
+                    n, key, bits = len(s), xxhash.xxh3_128_digest(s.tobytes()), parity_bits(s)
+                    if len(tokens):
+                        at_token = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
+                        s = s[np.lexsort((s, np.where(tokens[at_token] == s, ranks[at_token], 0)))]
+                    # Of two similar sets, one shares at least this share of the other.
+                    needed = -(-PERCENT * n // 100)
+                    rows.append((n, key, s[:n - needed + 1 if n else 0].view(np.int64), bits))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()),
+                     *[pa.array([r[c] for r in rows], pa.list_(pa.int64())) for c in (2, 3)]], ["doc_id", "n", "key", "first", "bits"])
     return run
 
 
 def _sets(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles(t).tobytes() for t in batch.column(1).to_pylist()])],
-                                         ["id", "set"])
+        for at in range(0, batch.num_rows, SETS_AT_ONCE):
+            part = batch.slice(at, SETS_AT_ONCE)
+            sets = [shingles(t).view(np.int64) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
 
-def _similar(batches):
-    for batch in batches:
-        a, b, x, y = batch.columns
-        keep = []
-        for s, t in zip(x.to_pylist(), y.to_pylist(), strict=True):
-            s, t = np.frombuffer(s, dtype=np.uint64), np.frombuffer(t, dtype=np.uint64)
-            both = int((t[np.minimum(np.searchsorted(t, s), len(t) - 1)] == s).sum())
-            keep.append(100 * both >= PERCENT * (len(s) + len(t) - both))
-        yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets (``id``, ``set``) have enough in common."""
+    x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+    enough = (100 + PERCENT) * F.size(F.array_intersect("x", "y")) >= PERCENT * (F.size("x") + F.size("y"))
+    return pairs.join(x, "a").join(y, "b").where(enough).select("a", "b").distinct()
 
 
 def _may_match(x: str, y: str) -> F.Column:
@@ -143,10 +144,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        found, path = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set binary"), "shingle-sets")
-        x, y = found.select(F.col("id").alias("a"), F.col("set").alias("x")), found.select(F.col("id").alias("b"), F.col("set").alias("y"))
-        links, _ = write_and_read(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long").distinct(),
-                                  "links")
+        found, path = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set array<long>"), "shingle-sets")
+        links, _ = write_and_read(similar_pairs(pairs, found), "links")
         remove_own(spark, path)
         return links
 
