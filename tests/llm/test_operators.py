@@ -134,6 +134,15 @@ def test_similar_pairs_are_told_by_expressions(spark):
     assert "InArrow" not in found._jdf.queryExecution().toString()
 
 
+def test_sets_are_fetched_for_plausible_pairs_only(spark):
+    rng = np.random.default_rng(8)
+    a, c = (rng.integers(0, 1 << 60, 300).astype(np.uint64) for _ in range(2))
+    sets = {1: a, 2: np.append(a[:280], c[:20]), 3: c}
+    known = spark.createDataFrame([(i, 300, parity_bits(x).tolist()) for i, x in sets.items()], "id long, size long, bits array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join.plausible_pairs(pairs, known).collect()] == [(1, 2)]
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(6)
     for n in (0, 1, 50, 2000):

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.similar_sets import keep_wanted, parity_bits, shared_lists, similar_classes
+from tidepool.llm.similar_sets import differing_bits, keep_wanted, parity_bits, shared_lists, similar_classes
 from tidepool.session import remove_own, write_and_read
 
 WORDS = 5
@@ -100,6 +100,13 @@ def _sets(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
 
+def plausible_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) but for those whose ``bits`` and ``size`` in ``known`` prove that they are not similar."""
+    x, y = (known.select(F.col("id").alias(i), F.struct("size", "bits").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+    return (pairs.join(x, "a").join(y, "b").where(differing_bits(F.col("x.bits"), F.col("y.bits")) <= _max_differing("x", "y"))
+            .select("a", "b").distinct())
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets (``id``, ``set``) have enough in common."""
     x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
@@ -142,14 +149,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     once = sets.join(own.select("id", F.col("key").alias("k")), (F.col("doc_id") == F.col("id")) & (F.col("key") == F.col("k")), "left_semi")
     lists = once.select(F.col("doc_id").alias("id"), F.col("n").alias("size"), F.posexplode("first").alias("at", "token"))
 
+    known = once.select(F.col("doc_id").alias("id"), F.col("n").alias("size"), "bits").distinct()
+
     def verify(pairs: DataFrame) -> DataFrame:
+        # Whole sets are only fetched and shuffled for pairs that may be similar.
+        pairs, pairs_path = write_and_read(plausible_pairs(pairs, known), "plausible-pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         found, path = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set array<long>"), "shingle-sets")
         links, _ = write_and_read(similar_pairs(pairs, found), "links")
         remove_own(spark, path)
+        remove_own(spark, pairs_path)
         return links
 
-    classes = similar_classes(shared_lists(lists), _may_match, verify, once.select(F.col("doc_id").alias("id"), "bits").distinct(), _max_differing)
+    classes = similar_classes(shared_lists(lists), _may_match, verify, known.select("id", "bits").distinct(), _max_differing)
     ids = own.join(classes, F.col("id") == F.col("vertex"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "key").join(ids, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
