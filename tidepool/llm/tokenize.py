@@ -24,8 +24,13 @@ PLAIN = re.compile(rf"(?!.*\n\n)[{LETTERS}\n!-&(-;=-@\[-`{{-~]+", re.DOTALL)
 PARTS = re.compile(rf"[{LETTERS}]+|\n|[^{LETTERS}\n]+")
 
 
+ONLY_LETTERS = re.compile(rf"[{LETTERS}]+")
+#: Packs as many ids as its place says: nearly all words have few.
+PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
+
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return PACK[len(ids)](*ids) if len(ids) < len(PACK) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class KnownWords(dict):
@@ -64,16 +69,18 @@ class KnownWords(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if ONLY_LETTERS.fullmatch(word):
+            ids = self._letters(word, self.space)
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)
-        if not PLAIN.fullmatch(word):
+        elif not PLAIN.fullmatch(word):
             ids = self._full(" " + word)
         else:
             first, *rest = PARTS.findall(word)
             if rest:
                 ids = self[first] + b"".join(map(self._inner, rest))
             else:
-                ids = self._letters(word, self.space) if word[0].isalpha() else self._full(" " + word)
+                ids = self._full(" " + word)
         self[word] = ids
         self.size += ENTRY + len(word) + len(ids)
         return ids
