@@ -392,10 +392,8 @@ def test_line_dedup_finds_nearly_all_edited_lines(spark, n_chars, edits):
     assert len(near) > 350 and removed <= set(near) and len(removed) >= 0.9 * len(near)
 
 
-def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
+def test_line_dedup_finds_every_link_within_a_long_list(spark):
     """Many variants of one line in a single list: similar ones need not stand side by side."""
-    monkeypatch.setattr(line_dedup, "BANDS", 1)
-    monkeypatch.setattr(line_dedup, "BAND_ROWS", 1)
     rng = np.random.default_rng(7)
     lines = []
     for _ in range(150):
@@ -403,16 +401,17 @@ def test_line_dedup_finds_every_link_within_a_long_list(spark, monkeypatch):
         for at in rng.choice(66, rng.integers(2, 5), replace=False):
             w[at] = f"{rng.integers(1000):03d}"
         lines.append("".join(w))
-    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, line string")
-    ids = [r["id"] for r in frame.orderBy("doc_id").select(F.xxhash64("line").alias("id")).collect()]
-    band = dict(zip(ids, line_dedup.minima(*line_dedup.shingle_sets(lines), 1)[0], strict=True))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, line string").withColumn("id", F.xxhash64("line"))
+    ids = [r["id"] for r in frame.orderBy("doc_id").select("id").collect()]
     sets = {i: {x[at:at + 5] for at in range(len(x) - 4)} for i, x in zip(ids, lines, strict=True)}
     least = {i: i for i in sets}
-    links = [(a, b) for a, b in combinations(sets, 2) if band[a] == band[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in combinations(sets, 2) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
     for _ in sets:
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
-    got = {r["vertex"]: r["component"] for r in line_dedup.line_classes(frame).collect()}
+    marked = frame.select("id", F.lit(1).cast("long").alias("mark"))
+    classes = line_dedup.line_classes(marked, lambda wanted: frame.join(wanted, "id", "left_semi").select("id", "line"))
+    got = {r["vertex"]: r["component"] for r in classes.collect()}
     assert {i: got.get(i, i) for i in sets} == least and 1 < len(set(least.values())) < len(sets)
 
 
@@ -423,9 +422,33 @@ def test_line_dedup_takes_lines_of_any_length(spark):
     got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated_texts(frame, min_chars=1).collect()}
     assert got == {1: "yes\nno\n", 2: "\nnot"}
     line = numbered(30_000)
-    found, begins = line_dedup.shingle_sets([line])
-    assert len(line) > 3 * line_dedup.SLICE and begins.tolist() == [0]
-    assert len(found) == len({line[i:i + 5] for i in range(len(line) - 4)})
+    frame = spark.createDataFrame([(line,)], "line string").select(F.array_distinct(line_dedup.shingles(F.col("line"))).alias("found"))
+    assert len(line) > 150_000
+    assert len(frame.first().found) == len({line[i:i + 5] for i in range(len(line) - 4)})
+
+
+def test_line_dedup_needs_no_python_workers(spark, docs, monkeypatch):
+    frames = []
+    for module in (line_dedup, similar_sets):
+        write = module.write_and_read
+        monkeypatch.setattr(module, "write_and_read", lambda df, name, write=write: frames.append(df) or write(df, name))
+    frames.append(line_dedup.dedup_lines(docs))
+    plans = [f._jdf.queryExecution().optimizedPlan().toString() for f in frames]
+    assert len(plans) > 5 and not any("InArrow" in p or "Python" in p or "InPandas" in p for p in plans)
+
+
+def test_line_dedup_finds_lines_that_repeat_themselves(spark):
+    """However long such lines are, they consist of few different pieces."""
+    frame = spark.createDataFrame([(1, "never again " * 5), (2, "never again " * 500), (3, "always again " * 500)], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in line_dedup.deduplicated_texts(frame).collect()} == {1: 0, 2: 1, 3: 0}
+
+
+def test_folded_sets_differ_no_more_than_the_sets(spark):
+    sets = [list(range(0, 4000, 7)), list(range(70, 4000, 7)), [-5]]
+    folded = [r for r in similar_sets.folded_sets(spark.createDataFrame(list(enumerate(sets)), "id long, set array<long>")).orderBy("id").collect()]
+    bits = [[w & (1 << 64) - 1 for w in r["bits"]] for r in folded]
+    assert [r["size"] for r in folded] == [len(s) for s in sets]
+    assert 0 < sum((x ^ y).bit_count() for x, y in zip(*bits[:2], strict=True)) <= 10 and sum(w.bit_count() for w in bits[2]) == 1
 
 
 def test_line_dedup_takes_time_in_line_with_the_number_of_lines(spark):
