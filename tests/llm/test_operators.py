@@ -113,6 +113,24 @@ def test_jaccard_finds_every_link_among_many_variants(spark):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(least)) and len(set(least)) > 1
 
 
+def test_many_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [numbered(200).split() for _ in range(301)]
+    for w in texts[1:]:
+        for at in rng.choice(200, rng.integers(2, 5), replace=False):
+            w[at] = f"other{rng.integers(10_000)}"
+    compared, write = [], similar_sets.write_and_read
+
+    def counted(df, name):
+        out = write(df, name)
+        compared.append(out[0].count() if name == "pairs" else 0)
+        return out
+    monkeypatch.setattr(similar_sets, "write_and_read", counted)
+    got = jaccard_join.near_duplicate_classes(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == {0}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_members_of_lists_are_shuffled_once(spark, monkeypatch):
     written, write = [], similar_sets.write_and_read
     monkeypatch.setattr(similar_sets, "write_and_read", lambda df, name: written.append(df) or write(df, name))
