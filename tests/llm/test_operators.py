@@ -161,6 +161,15 @@ def test_sets_are_fetched_for_plausible_pairs_only(spark):
     assert [tuple(r) for r in jaccard_join.plausible_pairs(pairs, known).collect()] == [(1, 2)]
 
 
+def test_sets_of_long_documents_are_told_apart_unseen(spark):
+    rng = np.random.default_rng(9)
+    sets = [rng.integers(0, 1 << 60, 3000).astype(np.uint64) for _ in range(2)]
+    known = spark.createDataFrame([(i, 3000, parity_bits(x, jaccard_join.SET_BITS).tolist()) for i, x in enumerate(sets)],
+                                  "id long, size long, bits array<long>")
+    pairs = spark.createDataFrame([(0, 1)], "a long, b long")
+    assert jaccard_join.plausible_pairs(pairs, known, jaccard_join.SET_BITS).count() == 0
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(6)
     for n in (0, 1, 50, 2000):

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.similar_sets import differing_bits, keep_wanted, parity_bits, shared_lists, similar_classes
+from tidepool.llm.similar_sets import PARITY_BITS, differing_bits, keep_wanted, parity_bits, shared_lists, similar_classes
 from tidepool.session import remove_own, write_and_read
 
 WORDS = 5
@@ -31,6 +31,8 @@ ORDERED = 2_000_000
 COUNTED_AT_ONCE = 4_000_000
 #: Documents whose sets a task holds at once.
 SETS_AT_ONCE = 1000
+#: Enough to tell documents of four thousand words apart without their sets.
+SET_BITS = 2048
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
@@ -79,7 +81,7 @@ def _prefixes(frequent):
                 part, rows = batch.slice(at, SETS_AT_ONCE), []
                 for text in part.column(1).to_pylist():
                     s = shingles(text)
-                    n, key, bits = len(s), xxhash.xxh3_128_digest(s.tobytes()), parity_bits(s)
+                    n, key, bits = len(s), xxhash.xxh3_128_digest(s.tobytes()), parity_bits(s, SET_BITS)
                     if len(tokens):
                         at_token = np.minimum(np.searchsorted(tokens, s), len(tokens) - 1)
                         s = s[np.lexsort((s, np.where(tokens[at_token] == s, ranks[at_token], 0)))]
@@ -100,10 +102,10 @@ def _sets(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
 
-def plausible_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+def plausible_pairs(pairs: DataFrame, known: DataFrame, n_bits: int = PARITY_BITS) -> DataFrame:
     """``pairs`` (``a``, ``b``) but for those whose ``bits`` and ``size`` in ``known`` prove that they are not similar."""
     x, y = (known.select(F.col("id").alias(i), F.struct("size", "bits").alias(s)) for i, s in (("a", "x"), ("b", "y")))
-    return (pairs.join(x, "a").join(y, "b").where(differing_bits(F.col("x.bits"), F.col("y.bits")) <= _max_differing("x", "y"))
+    return (pairs.join(x, "a").join(y, "b").where(differing_bits(F.col("x.bits"), F.col("y.bits"), n_bits) <= _max_differing("x", "y"))
             .select("a", "b").distinct())
 
 
@@ -153,7 +155,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         # Whole sets are only fetched and shuffled for pairs that may be similar.
-        pairs, pairs_path = write_and_read(plausible_pairs(pairs, known), "plausible-pairs")
+        pairs, pairs_path = write_and_read(plausible_pairs(pairs, known, SET_BITS), "plausible-pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         found, path = write_and_read(keep_wanted(d, F.col("doc_id"), ids).mapInArrow(_sets, "id long, set array<long>"), "shingle-sets")
         links, _ = write_and_read(similar_pairs(pairs, found), "links")
@@ -161,7 +163,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         remove_own(spark, pairs_path)
         return links
 
-    classes = similar_classes(shared_lists(lists), _may_match, verify, known.select("id", "bits").distinct(), _max_differing)
+    classes = similar_classes(shared_lists(lists), _may_match, verify, known.select("id", "bits"), _max_differing, SET_BITS)
     ids = own.join(classes, F.col("id") == F.col("vertex"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "key").join(ids, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
